@@ -12,3 +12,13 @@ SQL_CHECKED = {
     "basket_stats": (bs.basket_stats_job, bs.BASKET_STATS_SQL),
     "delivery_attach_rate": (bs.delivery_attach_rate_job, bs.DELIVERY_ATTACH_RATE_SQL),
 }
+
+from repdesk.plans import rep_sales as rs
+
+SQL_CHECKED.update({
+    "monthly_rep_sales": (rs.monthly_rep_sales_job, rs.MONTHLY_REP_SALES_SQL),
+    "quota_current": (rs.quota_current_job, rs.QUOTA_CURRENT_SQL),
+    "quota_attainment": (rs.quota_attainment_job, rs.QUOTA_ATTAINMENT_SQL),
+    "rep_leaderboard": (rs.rep_leaderboard_job, rs.REP_LEADERBOARD_SQL),
+    "manager_rollup_sales": (rs.manager_rollup_sales_job, rs.MANAGER_ROLLUP_SALES_SQL),
+})
