@@ -22,3 +22,13 @@ SQL_CHECKED.update({
     "rep_leaderboard": (rs.rep_leaderboard_job, rs.REP_LEADERBOARD_SQL),
     "manager_rollup_sales": (rs.manager_rollup_sales_job, rs.MANAGER_ROLLUP_SALES_SQL),
 })
+
+from repdesk.plans import product_sales as ps
+
+SQL_CHECKED.update({
+    "sales_cube_category_channel": (ps.sales_cube_category_channel_job, ps.SALES_CUBE_CATEGORY_CHANNEL_SQL),
+    "category_month_pivot": (ps.category_month_pivot_job, ps.CATEGORY_MONTH_PIVOT_SQL),
+    "credit_note_rate": (ps.credit_note_rate_job, ps.CREDIT_NOTE_RATE_SQL),
+    "top_products_by_branch": (ps.top_products_by_branch_job, ps.TOP_PRODUCTS_BY_BRANCH_SQL),
+    "product_abc_classes": (ps.product_abc_classes_job, ps.PRODUCT_ABC_CLASSES_SQL),
+})
