@@ -32,3 +32,21 @@ SQL_CHECKED.update({
     "top_products_by_branch": (ps.top_products_by_branch_job, ps.TOP_PRODUCTS_BY_BRANCH_SQL),
     "product_abc_classes": (ps.product_abc_classes_job, ps.PRODUCT_ABC_CLASSES_SQL),
 })
+
+from repdesk.plans import customers as cu
+
+SQL_CHECKED.update({
+    "account_activity_status": (cu.account_activity_status_job, cu.ACCOUNT_ACTIVITY_STATUS_SQL),
+    "reactivation_targets": (cu.reactivation_targets_job, cu.REACTIVATION_TARGETS_SQL),
+    "rfm_scores": (cu.rfm_scores_job, cu.RFM_SCORES_SQL),
+    "cohort_retention": (cu.cohort_retention_job, cu.COHORT_RETENTION_SQL),
+    "purchase_overdue_accounts": (cu.purchase_overdue_accounts_job, cu.PURCHASE_OVERDUE_ACCOUNTS_SQL),
+    "account_360": (cu.account_360_job, cu.ACCOUNT_360_SQL),
+    "customer_lifetime_value": (cu.customer_lifetime_value_job, cu.CUSTOMER_LIFETIME_VALUE_SQL),
+    "orphaned_portfolios": (cu.orphaned_portfolios_job, cu.ORPHANED_PORTFOLIOS_SQL),
+    "rep_portfolio_penetration": (cu.rep_portfolio_penetration_job, cu.REP_PORTFOLIO_PENETRATION_SQL),
+    "portfolio_coverage_gaps": (cu.portfolio_coverage_gaps_job, cu.PORTFOLIO_COVERAGE_GAPS_SQL),
+    "cross_sell_categories": (cu.cross_sell_categories_job, cu.CROSS_SELL_CATEGORIES_SQL),
+    "new_vs_returning_sales": (cu.new_vs_returning_sales_job, cu.NEW_VS_RETURNING_SALES_SQL),
+    "pareto_accounts": (cu.pareto_accounts_job, cu.PARETO_ACCOUNTS_SQL),
+})
