@@ -50,3 +50,15 @@ SQL_CHECKED.update({
     "new_vs_returning_sales": (cu.new_vs_returning_sales_job, cu.NEW_VS_RETURNING_SALES_SQL),
     "pareto_accounts": (cu.pareto_accounts_job, cu.PARETO_ACCOUNTS_SQL),
 })
+
+from repdesk.plans import activities as ac
+
+SQL_CHECKED.update({
+    "contact_funnel": (ac.contact_funnel_job, ac.CONTACT_FUNNEL_SQL),
+    "rep_work_sessions": (ac.rep_work_sessions_job, ac.REP_WORK_SESSIONS_SQL),
+    "rep_daily_productivity": (ac.rep_daily_productivity_job, ac.REP_DAILY_PRODUCTIVITY_SQL),
+    "callback_followup": (ac.callback_followup_job, ac.CALLBACK_FOLLOWUP_SQL),
+    "best_hour_to_call": (ac.best_hour_to_call_job, ac.BEST_HOUR_TO_CALL_SQL),
+    "contact_sale_attribution": (ac.contact_sale_attribution_job, ac.CONTACT_SALE_ATTRIBUTION_SQL),
+    "campaign_performance": (ac.campaign_performance_job, ac.CAMPAIGN_PERFORMANCE_SQL),
+})
