@@ -62,3 +62,13 @@ SQL_CHECKED.update({
     "contact_sale_attribution": (ac.contact_sale_attribution_job, ac.CONTACT_SALE_ATTRIBUTION_SQL),
     "campaign_performance": (ac.campaign_performance_job, ac.CAMPAIGN_PERFORMANCE_SQL),
 })
+
+from repdesk.plans import leads as le
+
+SQL_CHECKED.update({
+    "lead_ingest": (le.lead_ingest_job, le.LEAD_INGEST_SQL),
+    "lead_dedup_by_email": (le.lead_dedup_by_email_job, le.LEAD_DEDUP_BY_EMAIL_SQL),
+    "lead_account_match": (le.lead_account_match_job, le.LEAD_ACCOUNT_MATCH_SQL),
+    "lead_conversion": (le.lead_conversion_job, le.LEAD_CONVERSION_SQL),
+    "lead_response_time": (le.lead_response_time_job, le.LEAD_RESPONSE_TIME_SQL),
+})
