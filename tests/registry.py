@@ -72,3 +72,13 @@ SQL_CHECKED.update({
     "lead_conversion": (le.lead_conversion_job, le.LEAD_CONVERSION_SQL),
     "lead_response_time": (le.lead_response_time_job, le.LEAD_RESPONSE_TIME_SQL),
 })
+
+from repdesk.plans import prices as pr
+
+SQL_CHECKED.update({
+    "price_history_clean": (pr.price_history_clean_job, pr.PRICE_HISTORY_CLEAN_SQL),
+    "price_list_snapshot": (pr.price_list_snapshot_job, pr.PRICE_LIST_SNAPSHOT_SQL),
+    "line_list_price_asof": (pr.line_list_price_asof_job, pr.LINE_LIST_PRICE_ASOF_SQL),
+    "discount_audit": (pr.discount_audit_job, pr.DISCOUNT_AUDIT_SQL),
+    "price_change_impact": (pr.price_change_impact_job, pr.PRICE_CHANGE_IMPACT_SQL),
+})
