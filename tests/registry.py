@@ -82,3 +82,14 @@ SQL_CHECKED.update({
     "discount_audit": (pr.discount_audit_job, pr.DISCOUNT_AUDIT_SQL),
     "price_change_impact": (pr.price_change_impact_job, pr.PRICE_CHANGE_IMPACT_SQL),
 })
+
+from repdesk.plans import documents as do
+from repdesk.plans import quality as qu
+
+SQL_CHECKED.update({
+    "invoice_total_mismatch": (do.invoice_total_mismatch_job, do.INVOICE_TOTAL_MISMATCH_SQL),
+    "folio_gaps": (do.folio_gaps_job, do.FOLIO_GAPS_SQL),
+    "invoice_ingest": (do.invoice_ingest_job, do.INVOICE_INGEST_SQL),
+    "invoice_quarantine": (do.invoice_quarantine_job, do.INVOICE_QUARANTINE_SQL),
+    "data_quality_report": (qu.data_quality_report_job, qu.DATA_QUALITY_REPORT_SQL),
+})
