@@ -93,3 +93,13 @@ SQL_CHECKED.update({
     "invoice_quarantine": (do.invoice_quarantine_job, do.INVOICE_QUARANTINE_SQL),
     "data_quality_report": (qu.data_quality_report_job, qu.DATA_QUALITY_REPORT_SQL),
 })
+
+from repdesk.plans import master as ma
+
+SQL_CHECKED.update({
+    "account_cdc_merge": (ma.account_cdc_merge_job, ma.ACCOUNT_CDC_MERGE_SQL),
+    "account_history_versions": (ma.account_history_versions_job, ma.ACCOUNT_HISTORY_VERSIONS_SQL),
+    "sales_by_segment_point_in_time": (ma.sales_by_segment_point_in_time_job, ma.SALES_BY_SEGMENT_POINT_IN_TIME_SQL),
+    "duplicate_tax_ids": (ma.duplicate_tax_ids_job, ma.DUPLICATE_TAX_IDS_SQL),
+    "corporate_group_rollup": (ma.corporate_group_rollup_job, ma.CORPORATE_GROUP_ROLLUP_SQL),
+})
