@@ -103,3 +103,9 @@ SQL_CHECKED.update({
     "duplicate_tax_ids": (ma.duplicate_tax_ids_job, ma.DUPLICATE_TAX_IDS_SQL),
     "corporate_group_rollup": (ma.corporate_group_rollup_job, ma.CORPORATE_GROUP_ROLLUP_SQL),
 })
+
+from repdesk.plans import baskets as bk
+
+SQL_CHECKED.update({
+    "product_pair_affinity": (bk.product_pair_affinity_job, bk.PRODUCT_PAIR_AFFINITY_SQL),
+})
