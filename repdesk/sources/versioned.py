@@ -1,66 +1,104 @@
 """Append-only versioned Parquet tables.
 
-Each write of a table goes to a new ``version=NNNNNN`` folder under the
-table root and readers take the highest complete version (one holding
-Spark's ``_SUCCESS`` marker). Replacing a table therefore never deletes
-files, a failed write never damages the version readers see, and
-rerunning a job on the same input publishes an identical version.
+Each write of a table goes to a new folder ``version=NNNNNN_<tag>`` under
+the table root; readers take the highest-numbered complete version (one
+holding Spark's ``_SUCCESS`` marker). Replacing a table never deletes
+files, a failed write never damages the version readers see, and writing
+a version number that already exists completely is skipped, which makes
+replayed micro-batches idempotent.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_VERSION = re.compile(r"^version=(\d+)(?:_[0-9a-f]+)?$")
 
 
-def _hadoop_fs(spark: SparkSession, root: str):
+def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions under ``root``, ascending."""
-    fs, path = _hadoop_fs(spark, root)
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder of its complete copy."""
+    fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(path):
-        m = _VERSION.match(st.getPath().getName())
+        name = st.getPath().getName()
+        m = _VERSION.match(name)
         if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+            out.setdefault(int(m.group(1)), os.path.join(root, name))
+    return out
 
 
-def latest_path(spark: SparkSession, root: str) -> str | None:
-    v = versions(spark, root)
-    return os.path.join(root, f"version={v[-1]:06d}") if v else None
+def latest_version(spark: SparkSession, root: str) -> int:
+    v = complete_versions(spark, root)
+    return max(v) if v else 0
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    p = latest_path(spark, root)
-    if p is None:
+    v = complete_versions(spark, root)
+    if not v:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(p)
+    return reader.parquet(v[max(v)])
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``; return its path."""
+def read_version(spark: SparkSession, root: str, number: int,
+                 schema: str | None = None) -> DataFrame | None:
+    v = complete_versions(spark, root)
+    if number not in v:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(v[number])
+
+
+def write_version(df: DataFrame, root: str, number: int | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as version ``number`` (default: next) of the table at ``root``.
+
+    Returns the folder of that version; if it already exists completely the
+    write is skipped.
+    """
     spark = df.sparkSession
-    v = versions(spark, root)
-    fs, path = _hadoop_fs(spark, root)
-    n = (v[-1] + 1) if v else 1
-    # skip a folder left by an interrupted write of the same number
-    while fs.exists(path.suffix(f"/version={n:06d}")):
-        n += 1
-    target = os.path.join(root, f"version={n:06d}")
+    existing = complete_versions(spark, root)
+    n = number if number is not None else (max(existing) + 1 if existing else 1)
+    if n in existing:
+        return existing[n]
+    target = os.path.join(root, f"version={n:06d}_{uuid.uuid4().hex[:8]}")
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
     return target
+
+
+def read_before(spark: SparkSession, root: str, number: int,
+                schema: str | None = None) -> DataFrame | None:
+    """The highest complete version numbered below ``number``."""
+    v = {k: p for k, p in complete_versions(spark, root).items() if k < number}
+    if not v:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(v[max(v)])
+
+
+def append_part(df: DataFrame, root: str, number: int) -> str:
+    """Append-only tables: each micro-batch adds part ``number`` (skipped if present)."""
+    return write_version(df, root, number)
+
+
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Union of all complete parts of an append-only table (empty if none)."""
+    v = complete_versions(spark, root)
+    if not v:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[v[k] for k in sorted(v)])

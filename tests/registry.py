@@ -109,3 +109,14 @@ from repdesk.plans import baskets as bk
 SQL_CHECKED.update({
     "product_pair_affinity": (bk.product_pair_affinity_job, bk.PRODUCT_PAIR_AFFINITY_SQL),
 })
+
+from repdesk.streaming import jobs as sj
+
+SQL_CHECKED.update({
+    "stream_hourly_sales": (sj.stream_hourly_sales_job, sj.STREAM_HOURLY_SALES_SQL),
+    "activity_stream_ingest": (sj.activity_stream_ingest_job, sj.ACTIVITY_STREAM_INGEST_SQL),
+    "stream_rep_activity_windows": (sj.stream_rep_activity_windows_job, sj.STREAM_REP_ACTIVITY_WINDOWS_SQL),
+    "stream_sale_outcome_match": (sj.stream_sale_outcome_match_job, sj.STREAM_SALE_OUTCOME_MATCH_SQL),
+    "stream_account_upsert": (sj.stream_account_upsert_job, ma.ACCOUNT_CDC_MERGE_SQL),
+    "stream_lead_intake": (sj.stream_lead_intake_job, sj.STREAM_LEAD_INTAKE_SQL),
+})
