@@ -120,3 +120,13 @@ SQL_CHECKED.update({
     "stream_account_upsert": (sj.stream_account_upsert_job, ma.ACCOUNT_CDC_MERGE_SQL),
     "stream_lead_intake": (sj.stream_lead_intake_job, sj.STREAM_LEAD_INTAKE_SQL),
 })
+
+from repdesk.streaming import incremental as inc
+
+SQL_CHECKED.update({
+    "incremental_monthly_sales": (inc.incremental_monthly_sales_job, inc.INCREMENTAL_MONTHLY_SALES_SQL),
+})
+
+SQL_CHECKED.update({
+    "rep_call_list_export": (inc.rep_call_list_export_job, inc.REP_CALL_LIST_EXPORT_SQL),
+})
