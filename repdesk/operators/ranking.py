@@ -39,11 +39,19 @@ def positions_in_groups(df: DataFrame, groups: list[str], order: list[Column],
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     seg = seg.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    seg = bounded_broadcast(seg.select("_pid", *groups, "_start", "_before"),
-                            SEGMENT_BROADCAST_ROWS)
-    return (tagged.join(seg, ["_pid", *groups])
+    seg = bounded_broadcast(seg.select(F.col("_pid").alias("_spid"),
+                                       *[F.col(g).alias(f"_s_{g}") for g in groups],
+                                       "_start", "_before"), SEGMENT_BROADCAST_ROWS)
+    return (tagged.join(seg, _null_safe_keys(["_pid", *groups], ["_spid", *[f"_s_{g}" for g in groups]]))
             .withColumn(pos_col, F.col("_seq") - F.col("_start") + F.col("_before") + 1)
-            .drop("_pid", "_seq", "_start", "_before"))
+            .drop("_pid", "_seq", "_start", "_before", "_spid", *[f"_s_{g}" for g in groups]))
+
+
+def _null_safe_keys(left: list[str], right: list[str]) -> Column:
+    cond = F.lit(True)
+    for a, b in zip(left, right):
+        cond = cond & F.col(a).eqNullSafe(F.col(b))
+    return cond
 
 
 def group_sizes(df: DataFrame, groups: list[str], n_col: str = "n") -> DataFrame:
@@ -55,7 +63,7 @@ def lower_median(df: DataFrame, groups: list[str], value: str, tiebreak: str,
     """The lower middle ``value`` per group (position ceil(n/2) ascending)."""
     ranked = positions_in_groups(df.select(*groups, value, tiebreak), groups,
                                  [F.col(value).asc(), F.col(tiebreak).asc()])
-    sizes = group_sizes(df, groups)
-    return (ranked.join(sizes, groups)
+    sizes = group_sizes(df, groups).select(*[F.col(g).alias(f"_z_{g}") for g in groups], "n")
+    return (ranked.join(sizes, _null_safe_keys(groups, [f"_z_{g}" for g in groups]))
             .filter(F.col("pos") == F.ceil(F.col("n") / 2))
             .select(*groups, F.col(value).alias(out)))
