@@ -287,7 +287,8 @@ d AS (SELECT invoice_id, branch_id, CAST(date_trunc('month', sale_date) AS DATE)
 r AS (SELECT *, row_number() OVER (PARTITION BY branch_id, month ORDER BY value, invoice_id) AS pos,
              count(*) OVER (PARTITION BY branch_id, month) AS n FROM d)
 SELECT branch_id, month, count(*) AS documents,
-       CAST(round(sum(value) / count(*), 2) AS DECIMAL(18,2)) AS mean_value,
+       CAST(CAST(sign(sum(value)) * ((2 * abs(CAST(sum(value) * 1000000000 AS HUGEINT)) + count(*) * 10000000)
+                // (2 * count(*) * 10000000)) AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS mean_value,
        CAST(round(max(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN value END), 2) AS DECIMAL(18,2)) AS median_value,
        avg(CAST(lines AS DOUBLE)) AS mean_lines, CAST(max(lines) AS INTEGER) AS max_lines
 FROM r GROUP BY branch_id, month
