@@ -46,7 +46,7 @@ SALES_LINES_SQL = """
 WITH l AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines)
 SELECT i.invoice_id, l.line_no, l.product_id, l.qty, l.unit_price, l.discount_pct, l.tax_rate,
        i.doc_type, i.branch_id, i.account_id, i.rep_id, i.issued_at, i.received_at,
-       l.qty * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01 AS net
+       CAST(l.qty AS DECIMAL(38,3)) * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01 AS net
 FROM l JOIN invoices i USING (invoice_id)
 WHERE i.status = 'issued'
 """
@@ -322,7 +322,7 @@ def delivery_attach_rate_job(spark: SparkSession, base: str) -> DataFrame:
 DELIVERY_ATTACH_RATE_SQL = """
 WITH l AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines),
 f AS (SELECT invoice_id, max(CASE WHEN product_id = 100000 THEN 1 ELSE 0 END) AS has_delivery,
-             sum(CASE WHEN product_id = 100000 THEN qty * unit_price * (100 - coalesce(discount_pct, 0)) * 0.01 END) AS delivery_net
+             sum(CASE WHEN product_id = 100000 THEN CAST(qty AS DECIMAL(38,3)) * unit_price * (100 - coalesce(discount_pct, 0)) * 0.01 END) AS delivery_net
       FROM l GROUP BY invoice_id),
 d AS (SELECT i.invoice_id, i.branch_id,
              CAST(date_trunc('month', CAST(timezone(b.tz, i.issued_at) AS DATE)) AS DATE) AS month,

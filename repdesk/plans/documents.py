@@ -38,7 +38,7 @@ def invoice_total_mismatch_job(spark: SparkSession, base: str) -> DataFrame:
 
 INVOICE_TOTAL_MISMATCH_SQL = """
 WITH l AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines),
-c AS (SELECT invoice_id, sum(qty * unit_price * (100 - coalesce(discount_pct, 0)) * 0.01 * (1 + tax_rate)) AS c,
+c AS (SELECT invoice_id, sum(CAST(qty AS DECIMAL(38,3)) * unit_price * (100 - coalesce(discount_pct, 0)) * 0.01 * (1 + tax_rate)) AS c,
              count(*) AS line_count FROM l GROUP BY invoice_id),
 j AS (SELECT i.invoice_id, i.doc_type, i.branch_id, i.issued_at, i.total_amount,
              CAST(round(coalesce(c.c, 0), 2) AS DECIMAL(18,2)) AS computed, coalesce(c.line_count, 0) AS line_count
@@ -172,7 +172,7 @@ FROM l LEFT JOIN invoices i USING (invoice_id) LEFT JOIN products p ON p.product
 INVOICE_INGEST_SQL = f"""
 SELECT c.invoice_id, c.line_no, c.doc_type, c.branch_id, c.account_id, c.rep_id, c.issued_at,
        CAST(timezone(b.tz, c.issued_at) AS DATE) AS sale_date, c.product_id, c.qty, c.unit_price, c.discount_pct,
-       CAST(round(c.qty * c.unit_price * (100 - coalesce(c.discount_pct, 0)) * 0.01, 2) AS DECIMAL(18,2)) AS net_amount
+       CAST(round(CAST(c.qty AS DECIMAL(38,3)) * c.unit_price * (100 - coalesce(c.discount_pct, 0)) * 0.01, 2) AS DECIMAL(18,2)) AS net_amount
 FROM ({CHECKED_LINES_SQL}) c JOIN branches b USING (branch_id)
 WHERE c.reason IS NULL AND c.status = 'issued'
 """

@@ -138,7 +138,9 @@ WITH s AS (SELECT *, unit_price * (100 - coalesce(discount_pct, 0)) * 0.01 AS ef
            FROM ({LINES_LIST_PRICE_SQL}) x WHERE doc_type IN ('FAC', 'BOL'))
 SELECT invoice_id, line_no, rep_id, branch_id, product_id, list_price,
        CAST(round(eff, 2) AS DECIMAL(14,2)) AS effective,
-       CAST(round(1 - eff / list_price, 4) AS DECIMAL(10,4)) AS markdown
+       CAST(CAST(sign(list_price - eff) * ((2 * abs(CAST((list_price - eff) * 1000000 AS HUGEINT)) * 10000
+                + CAST(list_price * 1000000 AS HUGEINT)) // (2 * CAST(list_price * 1000000 AS HUGEINT)))
+            AS DECIMAL(18,4)) * 0.0001 AS DECIMAL(10,4)) AS markdown
 FROM s WHERE list_price > 0 AND eff < list_price * 0.85
 """
 

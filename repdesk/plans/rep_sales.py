@@ -159,7 +159,7 @@ def manager_rollup_sales_job(spark: SparkSession, base: str) -> DataFrame:
 
 MANAGER_ROLLUP_SALES_SQL = """
 WITH RECURSIVE l AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines),
-own AS (SELECT i.rep_id, sum(l.qty * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01) AS own
+own AS (SELECT i.rep_id, sum(CAST(l.qty AS DECIMAL(38,3)) * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01) AS own
         FROM l JOIN invoices i USING (invoice_id)
         WHERE i.status = 'issued' AND i.rep_id IS NOT NULL GROUP BY i.rep_id),
 walk(member, head, path) AS (

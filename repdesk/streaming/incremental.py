@@ -89,7 +89,7 @@ INCREMENTAL_MONTHLY_SALES_SQL = """
 WITH l AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines),
 d AS (SELECT i.invoice_id, i.branch_id, i.received_at,
              CAST(date_trunc('month', CAST(timezone(b.tz, i.issued_at) AS DATE)) AS DATE) AS month,
-             sum(l.qty * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01) AS net
+             sum(CAST(l.qty AS DECIMAL(38,3)) * l.unit_price * (100 - coalesce(l.discount_pct, 0)) * 0.01) AS net
       FROM invoices i JOIN l USING (invoice_id) JOIN branches b USING (branch_id)
       WHERE i.status = 'issued' GROUP BY ALL)
 SELECT branch_id, month, CAST(round(sum(net), 2) AS DECIMAL(18,2)) AS net_sales, count(*) AS documents,
