@@ -54,8 +54,16 @@ def incremental_monthly_sales(spark: SparkSession, base: str, target: str,
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     if max_batches is not None:
         batches = batches[:max_batches]
+    if not batches:
+        return 0
+    # documents of all pending days, totalled once for this run; each batch
+    # then takes its own load days from this frame
+    pending_docs = (_batch_docs(t, branches, batches[0][0], batches[-1][-1])
+                    .select("branch_id", "month", "net", "received_at",
+                            F.to_date("received_at").alias("_rd"))
+                    .persist())
     for chunk in batches:
-        docs = _batch_docs(t, branches, chunk[0], chunk[-1])
+        docs = pending_docs.filter(F.col("_rd").between(F.lit(chunk[0]), F.lit(chunk[-1])))
         delta = docs.groupBy("branch_id", "month").agg(
             F.sum("net").cast("decimal(38,9)").alias("net"), F.count(F.lit(1)).alias("documents"),
             F.max("received_at").alias("last_received_at"))
@@ -67,6 +75,7 @@ def incremental_monthly_sales(spark: SparkSession, base: str, target: str,
                        F.max("last_received_at").alias("last_received_at"))
                   .withColumn("through", F.lit(chunk[-1])))
         write_version(merged.coalesce(1), target)
+    pending_docs.unpersist()
     return len(batches)
 
 
