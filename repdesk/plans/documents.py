@@ -144,19 +144,21 @@ def invoice_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     return invoice_quarantine(t.invoices, t.invoice_lines, t.products)
 
 
-def write_invoice_tables(spark: SparkSession, base: str, curated_path: str,
-                         quarantine_path: str) -> None:
+def write_invoice_tables(spark: SparkSession, base: str, curated_root: str,
+                         quarantine_root: str) -> tuple[str, str]:
     """Load the curated line table (partitioned by sale month) and its quarantine.
 
-    Both are replaced on every run, so rerunning on the same input gives the
-    same tables.
+    Each run publishes a new version of both tables, which replaces the
+    previous one for readers; a rerun on the same input publishes the same
+    rows. Returns the two version folders.
     """
+    from repdesk.sources.versioned import write_version
     t = Tables(spark, base)
     cur = invoice_ingest(t.invoices, t.invoice_lines, t.products, t.branches) \
         .withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-    cur.write.mode("overwrite").partitionBy("sale_month").parquet(curated_path)
-    invoice_quarantine(t.invoices, t.invoice_lines, t.products) \
-        .write.mode("overwrite").parquet(quarantine_path)
+    a = write_version(cur.repartition("sale_month"), curated_root, partition_by=["sale_month"])
+    b = write_version(invoice_quarantine(t.invoices, t.invoice_lines, t.products), quarantine_root)
+    return a, b
 
 
 CHECKED_LINES_SQL = """

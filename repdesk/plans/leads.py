@@ -67,15 +67,16 @@ def lead_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     return lead_ingest(Tables(spark, base).leads)
 
 
-def write_lead_tables(leads: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Publish clean leads and quarantined payloads, replacing earlier output."""
+def write_lead_tables(leads: DataFrame, clean_root: str, quarantine_root: str) -> tuple[str, str]:
+    """Publish clean leads and quarantined payloads as new table versions."""
+    from repdesk.sources.versioned import write_version
     parsed = parsed_leads(leads).cache()
-    parsed.filter(F.col("reject").isNull()).select(*LEAD_COLUMNS) \
-        .write.mode("overwrite").parquet(clean_path)
-    parsed.filter(F.col("reject").isNotNull()) \
-        .select("lead_uid", "received_at", "source", "payload", F.col("reject").alias("reason")) \
-        .write.mode("overwrite").parquet(quarantine_path)
+    a = write_version(parsed.filter(F.col("reject").isNull()).select(*LEAD_COLUMNS), clean_root)
+    b = write_version(parsed.filter(F.col("reject").isNotNull())
+                      .select("lead_uid", "received_at", "source", "payload",
+                              F.col("reject").alias("reason")), quarantine_root)
     parsed.unpersist()
+    return a, b
 
 
 VALID_LEADS_SQL = r"""
