@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from repdesk.functions.money import count_ratio
 from repdesk.functions.text import norm_email, phone_digits
 from repdesk.functions.timeutil import utc_month
+from repdesk.operators.asof import next_event_within
 from repdesk.plans.common import customer_purchases, latest_activities
 from repdesk.plans.customers import LATEST_ACTIVITIES_SQL
 from repdesk.sources.tables import Tables
@@ -163,29 +164,17 @@ FROM ({VALID_LEADS_SQL}) v LEFT JOIN e USING (email) WHERE v.email IS NOT NULL
 def lead_conversion(leads, accounts, invoices, days: int = 60) -> DataFrame:
     """Leads whose email's accounts bought within ``days`` of arrival, per source and month.
 
-    The time condition is a range join; both sides are keyed by (email,
-    time bucket of ``days``), the lead side copied to its own and the next
-    bucket, so a busy email is split by time instead of landing whole on
-    one task, and each lead meets only purchases that can qualify.
+    The first purchase at or after each lead comes from an as-of lookup
+    over (email, time bucket), so no lead x purchase pairs are formed.
     """
-    bucket_us = days * DAY_US
     v = (lead_ingest(leads).filter(F.col("email").isNotNull())
          .select("lead_uid", "email", "source", "received_at"))
     buys = (account_emails(accounts)
             .join(customer_purchases(invoices).select("account_id", "issued_at"), "account_id")
-            .select("email", "issued_at",
-                    F.floor(F.unix_micros("issued_at") / F.lit(bucket_us)).alias("_b")))
-    probe = v.withColumn("_b", F.explode(F.array(
-        F.floor(F.unix_micros("received_at") / F.lit(bucket_us)),
-        F.floor(F.unix_micros("received_at") / F.lit(bucket_us)) + 1)))
-    cond = ((probe["email"] == buys["email"]) & (probe["_b"] == buys["_b"])
-            & (buys["issued_at"] >= probe["received_at"])
-            & (F.unix_micros(buys["issued_at"]) <= F.unix_micros(probe["received_at"]) + F.lit(bucket_us)))
-    converted = probe.join(buys, cond, "left_semi").select("lead_uid").distinct() \
-        .withColumn("_conv", F.lit(1))
-    g = (v.join(converted, "lead_uid", "left")
-         .groupBy("source", utc_month("received_at").alias("month"))
-         .agg(F.count(F.lit(1)).alias("leads"), F.count("_conv").alias("converted")))
+            .select("email", "issued_at"))
+    nxt = next_event_within(v, buys, "email", "received_at", "issued_at", days * DAY_US)
+    g = (nxt.groupBy("source", utc_month("received_at").alias("month"))
+         .agg(F.count(F.lit(1)).alias("leads"), F.count("next_at").alias("converted")))
     return g.withColumn("rate", count_ratio(F.col("converted"), F.col("leads")))
 
 

@@ -30,6 +30,7 @@ from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT,
                                   dim, latest_activities, sales_lines)
 from repdesk.plans.customers import AS_OF, rfm_base
 from repdesk.plans.leads import account_emails, lead_ingest
+from repdesk.operators.asof import next_event_within
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.session import checkpoint_dir
 from repdesk.sources.tables import Tables
@@ -270,22 +271,21 @@ def lead_features(leads, accounts, invoices, activities, days: int = 60) -> Data
     sw = Window.partitionBy("email").orderBy("received_at", "lead_uid")
     lv = (v.withColumn("day", F.to_date("received_at"))
           .withColumn("prior_leads", F.row_number().over(sw) - 1))
-    # the matching purchase history as of the lead's day: latest history row at or before it
-    h = (lv.select("lead_uid", "email", "day").join(
-            hist.withColumnRenamed("day", "hday"), "email", "left")
-         .filter(F.col("hday").isNull() | (F.col("hday") <= F.col("day")))
-         .groupBy("lead_uid").agg(F.max_by(F.struct("prior_buys", "last_buy"), "hday").alias("_h")))
+    # purchase history as of the lead's day: the latest daily history row at
+    # or before it, carried forward in one time-ordered stream per email
+    hist_rows = hist.select("email", "day", F.lit(0).alias("_k"), F.lit(None).cast("string").alias("lead_uid"),
+                            F.struct("prior_buys", "last_buy").alias("_hs"))
+    lead_rows = lv.select("email", "day", F.lit(1).alias("_k"), "lead_uid",
+                          F.lit(None).cast("struct<prior_buys:bigint,last_buy:date>").alias("_hs"))
+    cw = Window.partitionBy("email").orderBy("day", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    h = (hist_rows.unionByName(lead_rows)
+         .withColumn("_h", F.last("_hs", ignorenulls=True).over(cw))
+         .filter(F.col("_k") == 1).select("lead_uid", "_h"))
     known = (ae.join(accounts.select("account_id", "created_at"), "account_id")
              .groupBy("email").agg(F.min("created_at").alias("_acct_since")))
-    bucket_us = days * DAY_US
-    probe = lv.select("lead_uid", "email", "received_at").withColumn("_b", F.explode(F.array(
-        F.floor(F.unix_micros("received_at") / F.lit(bucket_us)),
-        F.floor(F.unix_micros("received_at") / F.lit(bucket_us)) + 1)))
-    buys = pe.select("email", "issued_at", F.floor(F.unix_micros("issued_at") / F.lit(bucket_us)).alias("_b"))
-    cond = ((probe["email"] == buys["email"]) & (probe["_b"] == buys["_b"])
-            & (buys["issued_at"] >= probe["received_at"])
-            & (F.unix_micros(buys["issued_at"]) <= F.unix_micros(probe["received_at"]) + F.lit(bucket_us)))
-    conv = probe.join(buys, cond, "left_semi").select("lead_uid").distinct().withColumn("label", F.lit(1))
+    conv = (next_event_within(lv.select("lead_uid", "email", "received_at"), pe.select("email", "issued_at"),
+                              "email", "received_at", "issued_at", days * DAY_US)
+            .filter(F.col("next_at").isNotNull()).select("lead_uid").withColumn("label", F.lit(1)))
     f = (lv.join(h, "lead_uid", "left").join(known, "email", "left").join(conv, "lead_uid", "left"))
     has_acct = (F.col("_acct_since").isNotNull() & (F.col("_acct_since") <= F.col("received_at")))
     return f.select(

@@ -113,3 +113,29 @@ def test_resolve_chains_with_loop_and_unknown(spark):
     assert got[4] == ([4, 1, 2, 3], "loop", 1)
     assert got[5] == ([5], "end", None)
     assert got[6] == ([6], "end", None)
+
+
+def test_next_event_within_edges(spark):
+    from repdesk.operators.asof import next_event_within
+    base = dt.datetime(2025, 5, 1)
+    h = dt.timedelta(hours=24)
+    # made-up leads and purchases: same instant, exactly at the horizon,
+    # just past it, and a purchase only in the following time bucket
+    left = [(1, "a", base), (2, "a", base + dt.timedelta(hours=1)), (3, "b", base),
+            (4, "c", base), (5, "d", base + dt.timedelta(hours=23)), (6, None, base)]
+    right = [("a", base), ("b", base + h), ("c", base + h + dt.timedelta(microseconds=1)),
+             ("d", base + dt.timedelta(hours=30)), ("d", base + dt.timedelta(hours=70))]
+    rnd = random.Random(9)
+    for i in range(200):
+        k = rnd.choice("efg")
+        left.append((100 + i, k, base + dt.timedelta(minutes=rnd.randint(0, 10000))))
+    for i in range(150):
+        right.append((rnd.choice("efg"), base + dt.timedelta(minutes=rnd.randint(0, 10000))))
+    L = spark.createDataFrame(left, "id int, k string, t timestamp")
+    R = spark.createDataFrame(right, "k string, t2 timestamp")
+    got = {r["id"]: r["next_at"] for r in next_event_within(L, R, "k", "t", "t2", int(h.total_seconds() * 1e6)).collect()}
+    want = {}
+    for i, k, t in left:
+        c = [t2 for k2, t2 in right if k2 == k and t <= t2 <= t + h]
+        want[i] = min(c) if c else None
+    assert got == want
