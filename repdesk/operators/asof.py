@@ -40,3 +40,38 @@ def next_event_within(left: DataFrame, right: DataFrame, key: str, left_ts: str,
     nxt = F.coalesce(F.col("_within"), F.col("_first"))
     ok = nxt.isNotNull() & (nxt - F.col("_t") <= h)
     return u.select("_row.*", F.when(ok, F.timestamp_micros(nxt)).alias(out))
+
+
+def prev_event_within(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                      horizon_us: int, payload: list[str], tiebreak: str, out: str = "prev") -> DataFrame:
+    """Add to each ``left`` row the latest ``right`` event (``payload`` struct) at or
+    before its time for the same key, when within ``horizon_us``; ties at one
+    instant go to the highest ``tiebreak``.
+
+    Mirror of :func:`next_event_within`: the running window carries the last
+    right event forward inside a (key, time bucket); a left row whose bucket
+    has none before it takes the last event of the previous bucket.
+    """
+    h = F.lit(horizon_us)
+    lb = left.withColumn("_t", F.unix_micros(F.col(left_ts))).withColumn("_b", F.floor(F.col("_t") / h))
+    pl = F.struct(F.unix_micros(F.col(right_ts)).alias("_rt"), F.col(tiebreak).alias("_tb"),
+                  *[F.col(c) for c in payload])
+    rb = (right.select(F.col(key), F.unix_micros(F.col(right_ts)).alias("_t"), pl.alias("_p"))
+          .withColumn("_b", F.floor(F.col("_t") / h)))
+    lasts = (rb.groupBy(key, "_b").agg(F.max("_p").alias("_last"))
+             .withColumn("_b", F.col("_b") + 1))
+    ptype = rb.schema["_p"].dataType
+    tagged_l = lb.select(key, "_b", "_t", F.lit(1).alias("_k"),
+                         F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
+                         F.lit(None).cast(ptype).alias("_p"))
+    rtype = tagged_l.schema["_row"].dataType
+    tagged_r = rb.select(key, "_b", "_t", F.lit(0).alias("_k"), F.lit(None).cast(rtype).alias("_row"), "_p")
+    w = (Window.partitionBy(key, "_b").orderBy("_t", "_k", F.col("_p._tb"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = (tagged_l.unionByName(tagged_r)
+         .withColumn("_within", F.last("_p", ignorenulls=True).over(w))
+         .filter(F.col("_k") == 1)
+         .join(lasts, [key, "_b"], "left"))
+    prev = F.coalesce(F.col("_within"), F.col("_last"))
+    ok = prev.isNotNull() & (F.col("_t") - prev["_rt"] <= h)
+    return u.select("_row.*", F.when(ok, prev).alias(out))

@@ -200,32 +200,23 @@ def notes_personal_data_scan_job(spark: SparkSession, base: str) -> DataFrame:
 def contact_sale_attribution(invoices, activities, days: int = 30) -> DataFrame:
     """Credit each purchase to the latest reached contact of its account in the prior ``days``.
 
-    Purchases and contacts of an account are merged into one time-ordered
-    stream; the last contact seen before each purchase (contacts sort first
-    at equal instants, higher activity_id last) is carried forward by a
-    running window, an as-of join without generating pairs.
+    An as-of lookup over (account, time bucket of ``days``): contacts and
+    purchases are merged in time order and the latest contact is carried
+    forward, so no purchase x contact pairs are formed and an account with a
+    long history is spread over its time buckets.
     """
-    p = (customer_purchases(invoices)
-         .select("account_id", F.col("issued_at").alias("_t"), "invoice_id",
-                 F.lit(None).cast("struct<occurred_at:timestamp,activity_id:bigint,rep_id:bigint>").alias("_c"),
-                 F.lit(1).alias("_kind")))
+    from repdesk.operators.asof import prev_event_within
+    p = customer_purchases(invoices).select("invoice_id", "account_id", "issued_at")
     c = (latest_activities(activities)
          .filter(F.col("account_id").isNotNull() & (F.col("account_id") != WALK_IN_ACCOUNT)
                  & is_reached(F.col("outcome")))
-         .select("account_id", F.col("occurred_at").alias("_t"),
-                 F.lit(None).cast("bigint").alias("invoice_id"),
-                 F.struct("occurred_at", "activity_id", "rep_id").alias("_c"), F.lit(0).alias("_kind")))
-    w = (Window.partitionBy("account_id").orderBy("_t", "_kind", F.col("_c.activity_id"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    u = (p.unionByName(c).withColumn("_last", F.last("_c", ignorenulls=True).over(w))
-         .filter(F.col("_kind") == 1))
-    ok = F.col("_last").isNotNull() & (
-        F.unix_micros("_t") - F.unix_micros("_last.occurred_at") <= F.lit(days * DAY_US))
-    hit = F.when(ok, F.col("_last"))
-    return u.select("invoice_id", "account_id", F.col("_t").alias("issued_at"),
-                    hit["activity_id"].alias("activity_id"), hit["rep_id"].alias("contact_rep_id"),
-                    hit["occurred_at"].alias("contact_at"),
-                    ((F.unix_micros("_t") - F.unix_micros(hit["occurred_at"])) / F.lit(float(HOUR_US)))
+         .select("account_id", "occurred_at", "activity_id", "rep_id"))
+    m = prev_event_within(p, c, "account_id", "issued_at", "occurred_at", days * DAY_US,
+                          ["activity_id", "rep_id", "occurred_at"], "activity_id", "_c")
+    return m.select("invoice_id", "account_id", "issued_at",
+                    F.col("_c.activity_id").alias("activity_id"), F.col("_c.rep_id").alias("contact_rep_id"),
+                    F.col("_c.occurred_at").alias("contact_at"),
+                    ((F.unix_micros("issued_at") - F.unix_micros("_c.occurred_at")) / F.lit(float(HOUR_US)))
                     .alias("hours_before"))
 
 

@@ -25,7 +25,7 @@ DAY_US = 86_400_000_000
 def parse_submitted_at(raw: F.Column) -> F.Column:
     """ISO-8601 with 'Z' or an offset, or epoch seconds written as digits."""
     s = F.trim(raw)
-    return (F.when(s.rlike(r"^[0-9]+$"), F.timestamp_seconds(s.cast("bigint")))
+    return (F.when(s.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(s.cast("bigint")))
             .otherwise(F.expr("try_cast(trim(p.submitted_at) AS timestamp)")))
 
 
@@ -95,7 +95,7 @@ f AS (SELECT lead_uid, received_at, source, campaign_code, obj,
       FROM q),
 n AS (SELECT *, CASE WHEN regexp_full_match(e, '[^@\s]+@[^@\s]+') THEN e END AS email,
              CASE WHEN length(d) BETWEEN 8 AND 12 THEN d END AS phone,
-             CASE WHEN regexp_full_match(s, '[0-9]+') THEN to_timestamp(CAST(s AS BIGINT))
+             CASE WHEN regexp_full_match(s, '[0-9]{1,12}') THEN to_timestamp(CAST(s AS BIGINT))
                   ELSE TRY_CAST(s AS TIMESTAMPTZ) END AS submitted_at
       FROM f)
 SELECT lead_uid, received_at, source, campaign_code, name, email, phone, interest, consent, submitted_at

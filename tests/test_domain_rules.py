@@ -139,3 +139,25 @@ def test_frequent_category_sets_brute_force(spark, data_root):
                 counts[sub] = counts.get(sub, 0) + 1
     want = {s: c for s, c in counts.items() if 100 * c >= n}
     assert got == want
+
+
+def test_lead_payload_odd_values(spark):
+    from repdesk.plans import leads
+    t0 = dt.datetime(2025, 1, 1)
+    # made-up payloads: an overlong epoch, an email written with " at ", a
+    # numeric phone, a cut-off object and a JSON array
+    rows = [("u1", t0, "web", None, '{"email": "A@B.cl", "submitted_at": "99999999999999999999999"}'),
+            ("u2", t0, "web", None, '{"email": "x at y.cl", "phone": "12", "submitted_at": "soon"}'),
+            ("u3", t0, "web", None, '{"email": " ok@x.cl ", "phone": 56912345678, "submitted_at": 1735689600}'),
+            ("u4", t0, "web", None, '{"email": "a@b@c.cl", "phone": "+56 9 1234 5678"'),
+            ("u5", t0, "web", None, '[]'), ("u5", t0, "web", None, '[]')]
+    df = spark.createDataFrame(rows, SCHEMAS["leads"])
+    got = {r["lead_uid"]: (r["email"], r["phone"], r["submitted_at"], r["reject"])
+           for r in leads.parsed_leads(df).collect()}
+    assert got == {
+        "u1": ("a@b.cl", None, None, None),
+        "u2": (None, None, None, "no_contact"),
+        "u3": ("ok@x.cl", "56912345678", dt.datetime(2025, 1, 1), None),
+        "u4": (None, None, None, "bad_json"),
+        "u5": (None, None, None, "bad_json"),
+    }
