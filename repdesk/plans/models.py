@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from repdesk.functions.text import is_reached, norm_email
 from repdesk.functions.timeutil import local_wall_clock, month_start, ts_literal, utc_month
 from repdesk.plans.branch_sales import branch_documents
-from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT, customer_purchases,
+from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT, customer_purchases, document_totals,
                                   dim, latest_activities, sales_lines)
 from repdesk.plans.customers import AS_OF, rfm_base
 from repdesk.plans.leads import account_emails, lead_ingest
@@ -181,27 +181,33 @@ def call_reach_model_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- churn risk
 
-def churn_features(invoices, lines, activities, accounts, cutoff: dt.datetime,
-                   horizon_days: int = 90) -> DataFrame:
+def churn_inputs(invoices, lines, activities) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Frames shared by every cut-off: purchases, document nets and contacts."""
+    buys = customer_purchases(invoices).select("account_id", "issued_at")
+    nets = (document_totals(sales_lines(invoices, lines, F.col("account_id").isNotNull()))
+            .select("account_id", "issued_at", F.col("net").cast("double").alias("net")))
+    acts = (latest_activities(activities).filter(F.col("account_id").isNotNull())
+            .select("account_id", "occurred_at", "outcome"))
+    return buys.cache(), nets.cache(), acts.cache()
+
+
+def churn_features(inputs, accounts, cutoff: dt.datetime, horizon_days: int = 90) -> DataFrame:
     """Customers buying in the year before ``cutoff``, features from before it, and the label
     'no purchase in [cutoff, cutoff + horizon)'."""
+    buys, nets, acts_all = inputs
     lo = cutoff.replace(year=cutoff.year - 1)
-    buys = customer_purchases(invoices).select("account_id", "issued_at", "invoice_id")
     before = buys.filter(F.col("issued_at") < _ts(cutoff))
-    cust = (before.filter(F.col("issued_at") >= _ts(lo)).select("account_id").distinct())
+    cust = before.filter(F.col("issued_at") >= _ts(lo)).select("account_id").distinct()
     c_us = F.unix_micros(_ts(cutoff))
     age = (c_us - F.unix_micros("issued_at")) / F.lit(float(DAY_US))
     hist = before.groupBy("account_id").agg(
         F.min(age).alias("recency"), F.max(age).alias("first_age"), F.count(F.lit(1)).alias("n_all"),
         F.count(F.when(age < 90, 1)).alias("n90"), F.count(F.when(age < 180, 1)).alias("n180"),
         F.count(F.when(age < 365, 1)).alias("n365"))
-    net = (sales_lines(invoices, lines, (F.col("issued_at") < _ts(cutoff)) & F.col("account_id").isNotNull())
-           .groupBy("account_id").agg(F.sum("net").cast("double").alias("value"),
-                                      F.sum(F.when((c_us - F.unix_micros("issued_at")) < 90 * DAY_US,
-                                                   F.col("net"))).cast("double").alias("value90")))
-    acts = (latest_activities(activities)
-            .filter(F.col("account_id").isNotNull() & (F.col("occurred_at") < _ts(cutoff))
-                    & (F.col("occurred_at") >= _ts(cutoff - dt.timedelta(days=90))))
+    net = (nets.filter(F.col("issued_at") < _ts(cutoff)).groupBy("account_id")
+           .agg(F.sum("net").alias("value"), F.sum(F.when(age < 90, F.col("net"))).alias("value90")))
+    acts = (acts_all.filter((F.col("occurred_at") < _ts(cutoff))
+                            & (F.col("occurred_at") >= _ts(cutoff - dt.timedelta(days=90))))
             .groupBy("account_id").agg(F.count(F.lit(1)).alias("contacts90"),
                                        F.count(F.when(F.col("outcome") == "sale", 1)).alias("sales90")))
     later = (buys.filter((F.col("issued_at") >= _ts(cutoff))
@@ -228,12 +234,13 @@ def churn_risk_model(invoices, lines, activities, accounts,
                                                                 dt.datetime(2025, 10, 1))) -> DataFrame:
     """Risk of no purchase in the quarter after ``cutoff``; trained on earlier cut-offs
     built the same way, whose outcome quarters lie before ``cutoff``."""
+    inputs = churn_inputs(invoices, lines, activities)
     train = None
     for c in train_cutoffs:
-        part = churn_features(invoices, lines, activities, accounts, c)
+        part = churn_features(inputs, accounts, c)
         train = part if train is None else train.unionByName(part)
     model = _gbt(["segment"], CHURN_NUMERIC).fit(train.cache())
-    score = churn_features(invoices, lines, activities, accounts, cutoff).drop("label") \
+    score = churn_features(inputs, accounts, cutoff).drop("label") \
         .withColumn("label", F.lit(0))
     return model.transform(score).select("account_id", _p1().alias("p_churn"))
 
