@@ -75,3 +75,42 @@ def prev_event_within(left: DataFrame, right: DataFrame, key: str, left_ts: str,
     prev = F.coalesce(F.col("_within"), F.col("_last"))
     ok = prev.isNotNull() & (F.col("_t") - prev["_rt"] <= h)
     return u.select("_row.*", F.when(ok, prev).alias(out))
+
+
+def next_event_after(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                     horizon_us: int, payload: list[str], tiebreak: str, out: str = "next") -> DataFrame:
+    """Add to each ``left`` row the first ``right`` event strictly after its time
+    and at most ``horizon_us`` later, for the same key, as a ``payload``
+    struct; events at one instant are taken lowest ``tiebreak`` first.
+
+    Same bucketed merge as :func:`next_event_within`, scanning each (key,
+    bucket) backwards in time; left rows sort before right rows of the same
+    instant, so events at the left row's own instant are never taken.
+    """
+    h = F.lit(horizon_us)
+    lb = left.withColumn("_t", F.unix_micros(F.col(left_ts))).withColumn("_b", F.floor(F.col("_t") / h))
+    pl = F.struct(F.unix_micros(F.col(right_ts)).alias("_rt"), F.col(tiebreak).alias("_tb"),
+                  *[F.col(c) for c in payload])
+    rb = (right.select(F.col(key), F.unix_micros(F.col(right_ts)).alias("_t"), pl.alias("_p"))
+          .withColumn("_b", F.floor(F.col("_t") / h)))
+    firsts = (rb.groupBy(key, "_b").agg(F.min("_p").alias("_first"))
+              .withColumn("_b", F.col("_b") - 1))
+    ptype = rb.schema["_p"].dataType
+    tagged_l = lb.select(key, "_b", "_t", F.lit(1).alias("_k"),
+                         F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
+                         F.lit(None).cast(ptype).alias("_p"))
+    rtype = tagged_l.schema["_row"].dataType
+    tagged_r = rb.select(key, "_b", "_t", F.lit(0).alias("_k"), F.lit(None).cast(rtype).alias("_row"), "_p")
+    # backwards in time; at one instant right rows first (highest tiebreak
+    # first, so the lowest is seen last) and left rows after them would see
+    # same-instant events, so left rows go first instead
+    w = (Window.partitionBy(key, "_b")
+         .orderBy(F.col("_t").desc(), F.col("_k").desc(), F.col("_p._tb").desc())
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = (tagged_l.unionByName(tagged_r)
+         .withColumn("_within", F.last("_p", ignorenulls=True).over(w))
+         .filter(F.col("_k") == 1)
+         .join(firsts, [key, "_b"], "left"))
+    nxt = F.coalesce(F.col("_within"), F.col("_first"))
+    ok = nxt.isNotNull() & (nxt["_rt"] - F.col("_t") <= h)
+    return u.select("_row.*", F.when(ok, nxt).alias(out))

@@ -109,14 +109,15 @@ GROUP BY ALL
 def callback_followup(activities, hours: int = 72) -> DataFrame:
     """For each promised callback, the first later contact on the account within ``hours``.
 
-    A range frame over each account's activities (ordered by time) gives the
-    earliest strictly later activity directly; no pairs are generated.
+    An as-of lookup over (account, time bucket of ``hours``) finds the
+    earliest strictly later activity without forming pairs.
     """
+    from repdesk.operators.asof import next_event_after
     a = latest_activities(activities).filter(F.col("account_id").isNotNull())
-    w = (Window.partitionBy("account_id").orderBy(F.unix_micros("occurred_at"))
-         .rangeBetween(1, hours * HOUR_US))
-    nxt = F.min(F.struct("occurred_at", "activity_id", "rep_id")).over(w)
-    f = a.withColumn("_f", nxt).filter(F.col("outcome") == "callback")
+    cb = a.filter(F.col("outcome") == "callback").select("activity_id", "rep_id", "account_id", "occurred_at")
+    f = next_event_after(cb, a.select("account_id", "occurred_at", "activity_id", "rep_id"),
+                         "account_id", "occurred_at", "occurred_at", hours * HOUR_US,
+                         ["activity_id", "rep_id", "occurred_at"], "activity_id", "_f")
     return f.select(
         "activity_id", "rep_id", "account_id", "occurred_at",
         F.col("_f.activity_id").alias("followup_id"),

@@ -139,3 +139,27 @@ def test_next_event_within_edges(spark):
         c = [t2 for k2, t2 in right if k2 == k and t <= t2 <= t + h]
         want[i] = min(c) if c else None
     assert got == want
+
+
+def test_next_event_after_ties(spark):
+    from repdesk.operators.asof import next_event_after
+    base = dt.datetime(2025, 6, 1, 9)
+    h = dt.timedelta(hours=72)
+    rnd = random.Random(11)
+    # made-up activities: several share instants, some sit exactly 72 hours apart
+    ev = []
+    for i in range(300):
+        k = rnd.choice([1, 2, 3])
+        t = base + dt.timedelta(hours=rnd.choice([0, 1, 72, 73]) + rnd.randint(0, 200))
+        ev.append((k, t, i, rnd.randint(1, 5)))
+    ev.append((4, base, 1000, 1))
+    ev.append((4, base + h, 1001, 2))
+    ev.append((4, base + h, 999, 3))
+    df = spark.createDataFrame(ev, "k long, t timestamp, id long, rep long")
+    got = {r["id"]: (r["n"]["id"] if r["n"] else None) for r in next_event_after(
+        df.select("id", "k", "t"), df, "k", "t", "t", int(h.total_seconds() * 1e6), ["id"], "id", "n").collect()}
+    want = {}
+    for k, t, i, _ in ev:
+        c = sorted((t2, i2) for k2, t2, i2, _ in ev if k2 == k and t < t2 <= t + h)
+        want[i] = c[0][1] if c else None
+    assert got == want
