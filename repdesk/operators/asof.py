@@ -114,3 +114,41 @@ def next_event_after(left: DataFrame, right: DataFrame, key: str, left_ts: str,
     nxt = F.coalesce(F.col("_within"), F.col("_first"))
     ok = nxt.isNotNull() & (nxt["_rt"] - F.col("_t") <= h)
     return u.select("_row.*", F.when(ok, nxt).alias(out))
+
+
+def prev_event_any(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                   payload: list[str], tiebreak: str, bucket_us: int = 30 * 86_400_000_000,
+                   out: str = "prev") -> DataFrame:
+    """Add to each ``left`` row the latest ``right`` event at or before its time
+    for the same key, however old (``payload`` struct; ties at one instant go
+    to the highest ``tiebreak``).
+
+    Inside a (key, time bucket) a running window carries the last event
+    forward. Older events come from a per-key carry over bucket summaries:
+    one row per (key, bucket) that has left rows or right events, so that
+    window's size grows with the time span, not with the number of events.
+    """
+    b = F.lit(bucket_us)
+    lb = left.withColumn("_t", F.unix_micros(F.col(left_ts))).withColumn("_b", F.floor(F.col("_t") / b))
+    pl = F.struct(F.unix_micros(F.col(right_ts)).alias("_rt"), F.col(tiebreak).alias("_tb"),
+                  *[F.col(c) for c in payload])
+    rb = (right.select(F.col(key), F.unix_micros(F.col(right_ts)).alias("_t"), pl.alias("_p"))
+          .withColumn("_b", F.floor(F.col("_t") / b)))
+    ptype = rb.schema["_p"].dataType
+    summary = rb.groupBy(key, "_b").agg(F.max("_p").alias("_sum"))
+    spine = (lb.select(key, "_b").distinct()
+             .join(summary, [key, "_b"], "full"))
+    cw = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = spine.select(key, "_b", F.last("_sum", ignorenulls=True).over(cw).alias("_carry"))
+    tagged_l = lb.select(key, "_b", "_t", F.lit(1).alias("_k"),
+                         F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
+                         F.lit(None).cast(ptype).alias("_p"))
+    rtype = tagged_l.schema["_row"].dataType
+    tagged_r = rb.select(key, "_b", "_t", F.lit(0).alias("_k"), F.lit(None).cast(rtype).alias("_row"), "_p")
+    w = (Window.partitionBy(key, "_b").orderBy("_t", "_k", F.col("_p._tb"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = (tagged_l.unionByName(tagged_r)
+         .withColumn("_within", F.last("_p", ignorenulls=True).over(w))
+         .filter(F.col("_k") == 1)
+         .join(carry, [key, "_b"], "left"))
+    return u.select("_row.*", F.coalesce(F.col("_within"), F.col("_carry")).alias(out))

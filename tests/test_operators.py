@@ -163,3 +163,26 @@ def test_next_event_after_ties(spark):
         c = sorted((t2, i2) for k2, t2, i2, _ in ev if k2 == k and t < t2 <= t + h)
         want[i] = c[0][1] if c else None
     assert got == want
+
+
+def test_prev_event_any_across_buckets(spark):
+    from repdesk.operators.asof import prev_event_any
+    base = dt.datetime(2025, 1, 1)
+    rnd = random.Random(13)
+    # made-up versions and documents; versions can be far older than the
+    # document, share instants, and some documents precede every version
+    right = [(rnd.choice([1, 2, 3]), base + dt.timedelta(hours=rnd.randint(0, 2000)), i, f"s{i}")
+             for i in range(120)]
+    right += [(4, base, 5000, "x"), (4, base, 5001, "y")]
+    left = [(100 + i, rnd.choice([1, 2, 3, 4, 5]), base + dt.timedelta(hours=rnd.randint(-100, 2500)))
+            for i in range(300)]
+    R = spark.createDataFrame(right, "k long, ts timestamp, lsn long, seg string")
+    L = spark.createDataFrame(left, "id long, k long, t timestamp")
+    got = {r["id"]: (r["p"]["seg"] if r["p"] else None)
+           for r in prev_event_any(L, R, "k", "t", "ts", ["seg"], "lsn",
+                                   bucket_us=50 * 3_600_000_000, out="p").collect()}
+    want = {}
+    for i, k, t in left:
+        c = sorted((ts, lsn, s) for k2, ts, lsn, s in right if k2 == k and ts <= t)
+        want[i] = c[-1][2] if c else None
+    assert got == want
