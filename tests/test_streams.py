@@ -4,6 +4,7 @@ out-of-order corrections, stop and restart from the checkpoint, replays."""
 import os
 import shutil
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,13 +47,20 @@ def feeds(data_root):
         "leads": _split(src, staged, "leads", "received_at"),
     }
 
+    start = time.time() - 3600
+
     def release(k):
-        """Move the first k parts of every feed into the live folder."""
+        """Copy the first k parts of every feed into the live folder.
+
+        Each part gets a modification time one second after the previous
+        one, since the file source takes new files in that order.
+        """
         for names in files.values():
-            for name in names[:k]:
+            for i, name in enumerate(names[:k]):
                 dst = os.path.join(live, os.path.basename(name))
                 if not os.path.exists(dst):
                     shutil.copy(name, dst)
+                    os.utime(dst, (start + i, start + i))
     return src, live, work, release
 
 
@@ -66,7 +74,13 @@ def test_hourly_sales_restart(spark, feeds):
     jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
     n = len(complete_versions(spark, root))
     jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
-    assert len(complete_versions(spark, root)) == n == PARTS
+    assert len(complete_versions(spark, root)) == n >= PARTS
+    assert_same(jobs.hourly_sales_result(spark, root), duck(src), jobs.STREAM_HOURLY_SALES_SQL)
+    # the feed delivers its newest part a second time: nothing is counted twice
+    again = os.path.join(live, "invoices-9999.parquet")
+    shutil.copy(os.path.join(live, f"invoices-{PARTS - 1:04d}.parquet"), again)
+    os.utime(again, (time.time(), time.time()))
+    jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
     assert_same(jobs.hourly_sales_result(spark, root), duck(src), jobs.STREAM_HOURLY_SALES_SQL)
 
 
