@@ -27,7 +27,7 @@ def product_pair_affinity(invoices, lines, min_docs: int = 20) -> DataFrame:
     first cut down to products that are frequent on their own (the Apriori
     rule); pairs are formed per basket from those items only.
     """
-    items = basket_items(invoices, lines).cache()
+    items = basket_items(invoices, lines)
     n = items.select("invoice_id").distinct().count()
     single = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_cnt"))
     frequent = single.filter(F.col("_cnt") >= min_docs)
@@ -81,8 +81,7 @@ def frequent_category_sets(invoices, lines, products, min_support: float = 0.01)
     s = sales_lines(invoices, lines, F.col("doc_type").isin(*SALE_TYPES))
     baskets = (s.filter(F.col("qty") > 0).join(cats, "product_id")
                .groupBy("invoice_id").agg(F.array_sort(F.collect_set("category")).alias("items")))
-    baskets = baskets.cache()
-    n = baskets.count()
+    n = baskets.count()  # FP-growth persists its own input while it fits
     model = FPGrowth(itemsCol="items", minSupport=min_support * 0.99, minConfidence=1.0).fit(baskets)
     f = model.freqItemsets
     scale = 10 ** 6

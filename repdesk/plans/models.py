@@ -167,7 +167,8 @@ def _gbt(categorical: list[str], numeric: list[str], seed: int = 5) -> Pipeline:
 
 def call_reach_model(activities, accounts, reps, branches,
                      cutoff: dt.datetime = dt.datetime(2026, 4, 1)) -> DataFrame:
-    f = call_features(activities, accounts, reps, branches).cache()
+    checkpoint_dir(activities.sparkSession)
+    f = call_features(activities, accounts, reps, branches).checkpoint(eager=True)
     train = f.filter(F.col("occurred_at") < _ts(cutoff))
     score = f.filter(F.col("occurred_at") >= _ts(cutoff))
     model = _gbt(["segment"], CALL_NUMERIC).fit(train)
@@ -188,7 +189,7 @@ def churn_inputs(invoices, lines, activities) -> tuple[DataFrame, DataFrame, Dat
             .select("account_id", "issued_at", F.col("net").cast("double").alias("net")))
     acts = (latest_activities(activities).filter(F.col("account_id").isNotNull())
             .select("account_id", "occurred_at", "outcome"))
-    return buys.cache(), nets.cache(), acts.cache()
+    return buys.persist(), nets.persist(), acts.persist()
 
 
 def churn_features(inputs, accounts, cutoff: dt.datetime, horizon_days: int = 90) -> DataFrame:
@@ -239,10 +240,14 @@ def churn_risk_model(invoices, lines, activities, accounts,
     for c in train_cutoffs:
         part = churn_features(inputs, accounts, c)
         train = part if train is None else train.unionByName(part)
-    model = _gbt(["segment"], CHURN_NUMERIC).fit(train.cache())
+    checkpoint_dir(invoices.sparkSession)
+    model = _gbt(["segment"], CHURN_NUMERIC).fit(train.checkpoint(eager=True))
     score = churn_features(inputs, accounts, cutoff).drop("label") \
         .withColumn("label", F.lit(0))
-    return model.transform(score).select("account_id", _p1().alias("p_churn"))
+    out = model.transform(score).select("account_id", _p1().alias("p_churn")).checkpoint(eager=True)
+    for df in inputs:
+        df.unpersist()
+    return out
 
 
 def churn_risk_model_job(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +321,8 @@ LEAD_NUMERIC = ["has_campaign", "consent", "has_phone", "known_account", "prior_
 def lead_scoring_model(leads, accounts, invoices, activities,
                        train_end: dt.datetime = dt.datetime(2026, 1, 1),
                        score_end: dt.datetime = dt.datetime(2026, 5, 1)) -> DataFrame:
-    f = lead_features(leads, accounts, invoices, activities).cache()
+    checkpoint_dir(leads.sparkSession)
+    f = lead_features(leads, accounts, invoices, activities).checkpoint(eager=True)
     train = f.filter(F.col("received_at") < _ts(train_end))
     score = f.filter((F.col("received_at") >= _ts(train_end)) & (F.col("received_at") < _ts(score_end)))
     model = _gbt(["source", "interest"], LEAD_NUMERIC).fit(train)
