@@ -280,3 +280,45 @@ SELECT coalesce(ls.campaign_code, s.campaign_code) AS campaign_code, coalesce(le
        coalesce(reached, 0) AS reached, coalesce(sales, 0) AS sales, first_activity_at
 FROM ls FULL JOIN s ON ls.campaign_code = s.campaign_code
 """
+
+
+def quote_conversion(activities, invoices, days: int = 30) -> DataFrame:
+    """Per rep and UTC month of the quote: quotes sent to customers and how many
+    the customer followed with a purchase within ``days``.
+
+    A quote converts when the account has an issued invoice or receipt at or
+    after the quote and at most ``days`` later; the first such purchase comes
+    from the bucketed as-of lookup, so no quote x purchase pairs are formed.
+    """
+    from repdesk.operators.asof import next_event_within
+    q = (latest_activities(activities)
+         .filter((F.col("outcome") == "quote_sent") & F.col("account_id").isNotNull()
+                 & (F.col("account_id") != WALK_IN_ACCOUNT) & F.col("rep_id").isNotNull())
+         .select("activity_id", "rep_id", "account_id", "occurred_at"))
+    buys = customer_purchases(invoices).select("account_id", "issued_at")
+    m = next_event_within(q, buys, "account_id", "occurred_at", "issued_at", days * DAY_US)
+    lag_days = (F.unix_micros("next_at") - F.unix_micros("occurred_at")) / F.lit(float(DAY_US))
+    g = m.groupBy("rep_id", utc_month("occurred_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("quotes"), F.count("next_at").alias("converted"),
+        F.avg(lag_days).alias("avg_days_to_purchase"))
+    return g.select("rep_id", "month", "quotes", "converted",
+                    count_ratio(F.col("converted"), F.col("quotes")).alias("rate"), "avg_days_to_purchase")
+
+
+def quote_conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quote_conversion(t.activities, t.invoices)
+
+
+QUOTE_CONVERSION_SQL = f"""
+WITH q AS (SELECT * FROM ({LATEST_ACTIVITIES_SQL}) a WHERE outcome = 'quote_sent' AND account_id IS NOT NULL
+           AND account_id <> 1 AND rep_id IS NOT NULL),
+m AS (SELECT q.activity_id, q.rep_id, q.occurred_at,
+             (SELECT min(p.issued_at) FROM ({PURCHASES_SQL}) p WHERE p.account_id = q.account_id
+              AND p.issued_at >= q.occurred_at AND p.issued_at <= q.occurred_at + INTERVAL 30 DAY) AS next_at
+      FROM q)
+SELECT rep_id, CAST(date_trunc('month', occurred_at) AS DATE) AS month, count(*) AS quotes,
+       count(next_at) AS converted, CAST(round(count(next_at) / count(*), 4) AS DECIMAL(10,4)) AS rate,
+       avg((epoch_us(next_at) - epoch_us(occurred_at)) / 86400000000.0) AS avg_days_to_purchase
+FROM m GROUP BY ALL
+"""

@@ -130,3 +130,7 @@ SQL_CHECKED.update({
 SQL_CHECKED.update({
     "rep_call_list_export": (inc.rep_call_list_export_job, inc.REP_CALL_LIST_EXPORT_SQL),
 })
+
+SQL_CHECKED.update({
+    "quote_conversion": (ac.quote_conversion_job, ac.QUOTE_CONVERSION_SQL),
+})
