@@ -619,3 +619,62 @@ SELECT branch_id, year, count(*) AS accounts, count(CASE WHEN pos <= ceil(0.2 *
        CAST(round(sum(CASE WHEN pos <= ceil(0.2 * n) THEN net END) / sum(net), 4) AS DECIMAL(10,4)) AS top_share
 FROM r GROUP BY branch_id, year
 """
+
+
+def reactivation_outcomes(accounts, invoices, activities,
+                          cutoff: dt.datetime = dt.datetime(2026, 1, 1), days: int = 90) -> DataFrame:
+    """Per rep: customers lapsing or dormant at ``cutoff``, how many were contacted
+    in the next ``days`` and how many bought again, with and without a contact.
+
+    Measures whether reactivation calls win customers back: status as in
+    account_activity_status at ``cutoff``; a contact is any activity on the
+    account in [cutoff, cutoff + days); a win is an issued invoice or
+    receipt in the same window.
+    """
+    end = cutoff + dt.timedelta(days=days)
+    st = (account_activity_status(invoices, accounts, cutoff)
+          .filter(F.col("status").isin("lapsing", "dormant") & F.col("rep_id").isNotNull())
+          .select("account_id", "rep_id"))
+    window = (F.col("issued_at") >= _as_of_ts(cutoff)) & (F.col("issued_at") < _as_of_ts(end))
+    won = customer_purchases(invoices).filter(window).select("account_id").distinct() \
+        .withColumn("_won", F.lit(1))
+    touched = (latest_activities(activities)
+               .filter(F.col("account_id").isNotNull() & (F.col("occurred_at") >= _as_of_ts(cutoff))
+                       & (F.col("occurred_at") < _as_of_ts(end)))
+               .select("account_id").distinct().withColumn("_hit", F.lit(1)))
+    j = st.join(won, "account_id", "left").join(touched, "account_id", "left")
+    g = j.groupBy("rep_id").agg(
+        F.count(F.lit(1)).alias("targets"), F.count("_hit").alias("contacted"),
+        F.count("_won").alias("won_back"),
+        F.count(F.when(F.col("_hit").isNotNull() & F.col("_won").isNotNull(), 1)).alias("won_back_contacted"))
+    return g.select("rep_id", "targets", "contacted", "won_back", "won_back_contacted",
+                    count_ratio(F.col("won_back_contacted"), F.col("contacted")).alias("win_rate_contacted"),
+                    count_ratio(F.col("won_back") - F.col("won_back_contacted"),
+                                F.col("targets") - F.col("contacted")).alias("win_rate_not_contacted"))
+
+
+def reactivation_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reactivation_outcomes(t.accounts, t.invoices, t.activities)
+
+
+REACTIVATION_OUTCOMES_SQL = f"""
+WITH p AS (SELECT account_id, max(issued_at) AS last_at FROM ({PURCHASES_SQL}) x
+           WHERE issued_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY account_id),
+s AS (SELECT a.account_id, a.rep_id,
+             floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(p.last_at)) / 86400000000) AS d
+      FROM accounts a JOIN p USING (account_id) WHERE a.account_id <> 1 AND a.rep_id IS NOT NULL),
+t AS (SELECT * FROM s WHERE d >= 90),
+w AS (SELECT DISTINCT account_id FROM ({PURCHASES_SQL}) x
+      WHERE issued_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND issued_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+c AS (SELECT DISTINCT account_id FROM ({LATEST_ACTIVITIES_SQL}) a WHERE account_id IS NOT NULL
+      AND occurred_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND occurred_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+j AS (SELECT t.rep_id, w.account_id IS NOT NULL AS won, c.account_id IS NOT NULL AS hit
+      FROM t LEFT JOIN w USING (account_id) LEFT JOIN c USING (account_id))
+SELECT rep_id, count(*) AS targets, count(CASE WHEN hit THEN 1 END) AS contacted,
+       count(CASE WHEN won THEN 1 END) AS won_back, count(CASE WHEN won AND hit THEN 1 END) AS won_back_contacted,
+       CAST(round(count(CASE WHEN won AND hit THEN 1 END) / nullif(count(CASE WHEN hit THEN 1 END), 0), 4) AS DECIMAL(10,4)) AS win_rate_contacted,
+       CAST(round((count(CASE WHEN won THEN 1 END) - count(CASE WHEN won AND hit THEN 1 END))
+                  / nullif(count(*) - count(CASE WHEN hit THEN 1 END), 0), 4) AS DECIMAL(10,4)) AS win_rate_not_contacted
+FROM j GROUP BY rep_id
+"""

@@ -134,3 +134,7 @@ SQL_CHECKED.update({
 SQL_CHECKED.update({
     "quote_conversion": (ac.quote_conversion_job, ac.QUOTE_CONVERSION_SQL),
 })
+
+SQL_CHECKED.update({
+    "reactivation_outcomes": (cu.reactivation_outcomes_job, cu.REACTIVATION_OUTCOMES_SQL),
+})
