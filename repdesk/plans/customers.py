@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, count_ratio, ratio
-from repdesk.functions.text import is_reached
-from repdesk.functions.timeutil import month_start, ts_literal, utc_month
+from repdesk.functions.timeutil import ts_literal, utc_month
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.branch_sales import SALES_LINES_SQL
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT,

@@ -3,13 +3,11 @@ checks, folio sequence audits and stratified audit samples."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, line_net
-from repdesk.functions.timeutil import month_start
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.common import LINE_COLS, dim, distinct_lines, with_branch_clock
 from repdesk.sources.tables import Tables

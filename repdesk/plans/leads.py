@@ -3,7 +3,6 @@ person, matching to customer accounts, conversion and response time."""
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,20 +12,18 @@ single task.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repdesk.functions.text import is_reached, norm_email
-from repdesk.functions.timeutil import local_wall_clock, month_start, ts_literal, utc_month
-from repdesk.plans.branch_sales import branch_documents
+from repdesk.functions.text import is_reached
+from repdesk.functions.timeutil import local_wall_clock, ts_literal
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT, customer_purchases, document_totals,
                                   dim, latest_activities, sales_lines)
 from repdesk.plans.customers import AS_OF, rfm_base

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repdesk.functions.money import cents, effective_price, half_up, ratio
+from repdesk.functions.money import effective_price, half_up, ratio
 from repdesk.functions.text import collapse_blanks
 from repdesk.functions.timeutil import ts_literal
 from repdesk.operators.joins import bounded_broadcast

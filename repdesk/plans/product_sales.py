@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, ratio
-from repdesk.functions.timeutil import month_start, ts_literal, utc_month
+from repdesk.functions.timeutil import ts_literal, utc_month
 from repdesk.operators.calendar import months_per_key
 from repdesk.plans.branch_sales import RANGE_END, RANGE_START, SALES_LINES_SQL
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, dim, sales_lines,
