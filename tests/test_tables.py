@@ -62,3 +62,22 @@ def test_history_rerun_same(spark, data_root):
     p1 = master.write_history(t.accounts, t.account_updates, root)
     p2 = master.write_history(t.accounts, t.account_updates, root)
     assert _same(spark.read.parquet(p1), spark.read.parquet(p2))
+
+
+def test_call_list_export_folders(spark, data_root):
+    from repdesk.streaming import incremental
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="calls-"), "lists")
+    p1 = incremental.export_call_lists(spark, base, out)
+    p2 = incremental.export_call_lists(spark, base, out)
+    assert p1 != p2
+    reps = {d for d in os.listdir(p2) if d.startswith("rep_id=")}
+    t = Tables(spark, base)
+    want = {f"rep_id={r['rep_id']}" for r in
+            incremental.rep_call_list(t.accounts, t.invoices, t.invoice_lines, t.activities)
+            .select("rep_id").distinct().collect()}
+    assert reps == want and len(reps) > 1
+    root = os.path.dirname(p2)
+    latest = read_latest(spark, root)
+    assert _same(latest, spark.read.parquet(p1))
+    assert latest.select("rep_id", "account_id").distinct().count() == latest.count()
