@@ -677,3 +677,61 @@ SELECT rep_id, count(*) AS targets, count(CASE WHEN hit THEN 1 END) AS contacted
                   / nullif(count(*) - count(CASE WHEN hit THEN 1 END), 0), 4) AS DECIMAL(10,4)) AS win_rate_not_contacted
 FROM j GROUP BY rep_id
 """
+
+
+def status_migration(accounts, invoices, start: dt.date = dt.date(2025, 1, 1),
+                     end: dt.date = dt.date(2026, 7, 1), edges: tuple[int, int] = (90, 365)) -> DataFrame:
+    """Monthly flows of customers between activity statuses.
+
+    At each month start from ``start`` to ``end`` every account (walk-in
+    excluded) gets the status of account_activity_status at that instant;
+    one row per month, previous status and new status with the number of
+    accounts making that move. Each account's purchases and month starts
+    form one time-ordered stream per account (bounded by its purchase count
+    plus the months), so the latest purchase before each month start is
+    carried forward without pairing months with purchases.
+    """
+    from repdesk.operators.calendar import months_per_key
+    accts = accounts.filter(F.col("account_id") != WALK_IN_ACCOUNT).select("account_id")
+    grid = (months_per_key(accts, start, end, "month")
+            .select("account_id", F.col("month").cast("timestamp").alias("_t"), F.lit(0).alias("_k"),
+                    "month", F.lit(None).cast("timestamp").alias("_p")))
+    buys = (customer_purchases(invoices).select("account_id", F.col("issued_at").alias("_t"))
+            .join(accts, "account_id")
+            .select("account_id", "_t", F.lit(1).alias("_k"), F.lit(None).cast("date").alias("month"),
+                    F.col("_t").alias("_p")))
+    w = (Window.partitionBy("account_id").orderBy("_t", "_k")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    at = (grid.unionByName(buys).withColumn("_last", F.max("_p").over(w))
+          .filter(F.col("_k") == 0))
+    days = F.floor((F.unix_micros("_t") - F.unix_micros("_last")) / F.lit(DAY_US))
+    status = (F.when(F.col("_last").isNull(), "never").when(days < edges[0], "active")
+              .when(days < edges[1], "lapsing").otherwise("dormant"))
+    st = at.select("account_id", "month", status.alias("to_status"))
+    mw = Window.partitionBy("account_id").orderBy("month")
+    moves = (st.withColumn("from_status", F.lag("to_status").over(mw))
+             .filter(F.col("from_status").isNotNull()))
+    return (moves.groupBy("month", "from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("accounts")))
+
+
+def status_migration_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return status_migration(t.accounts, t.invoices)
+
+
+STATUS_MIGRATION_SQL = f"""
+WITH m AS (SELECT CAST(range AS TIMESTAMPTZ) AS c FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-07-02', INTERVAL 1 MONTH)),
+a AS (SELECT account_id FROM accounts WHERE account_id <> 1),
+p AS ({PURCHASES_SQL}),
+s AS (SELECT a.account_id, m.c,
+             (SELECT max(p.issued_at) FROM p WHERE p.account_id = a.account_id AND p.issued_at < m.c) AS last_at
+      FROM a, m),
+t AS (SELECT account_id, CAST(c AS DATE) AS month,
+             CASE WHEN last_at IS NULL THEN 'never'
+                  WHEN floor((epoch_us(c) - epoch_us(last_at)) / 86400000000) < 90 THEN 'active'
+                  WHEN floor((epoch_us(c) - epoch_us(last_at)) / 86400000000) < 365 THEN 'lapsing'
+                  ELSE 'dormant' END AS to_status FROM s),
+f AS (SELECT *, lag(to_status) OVER (PARTITION BY account_id ORDER BY month) AS from_status FROM t)
+SELECT month, from_status, to_status, count(*) AS accounts FROM f WHERE from_status IS NOT NULL GROUP BY ALL
+"""

@@ -138,3 +138,7 @@ SQL_CHECKED.update({
 SQL_CHECKED.update({
     "reactivation_outcomes": (cu.reactivation_outcomes_job, cu.REACTIVATION_OUTCOMES_SQL),
 })
+
+SQL_CHECKED.update({
+    "status_migration": (cu.status_migration_job, cu.STATUS_MIGRATION_SQL),
+})
