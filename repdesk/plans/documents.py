@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, line_net
+from repdesk.operators.joins import bounded_broadcast
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.common import LINE_COLS, dim, distinct_lines, with_branch_clock
 from repdesk.sources.tables import Tables
@@ -202,7 +203,7 @@ def stratified_invoice_sample(invoices, fraction: float = 0.01, seed: int = 7) -
     while True:
         thr = sizes.withColumn("_t", F.least(F.lit(1.0), (F.col("_k") + F.lit(margin) * F.sqrt("_k")
                                                             + F.lit(20)) / F.col("_n")))
-        cand = docs.join(F.broadcast(thr), "branch_id").filter(F.col("_u") <= F.col("_t"))
+        cand = docs.join(bounded_broadcast(thr, 100_000), "branch_id").filter(F.col("_u") <= F.col("_t"))
         short = (cand.groupBy("branch_id", "_k").agg(F.count(F.lit(1)).alias("_c"))
                  .filter(F.col("_c") < F.col("_k")))
         if short.isEmpty():
