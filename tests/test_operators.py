@@ -186,3 +186,18 @@ def test_prev_event_any_across_buckets(spark):
         c = sorted((ts, lsn, s) for k2, ts, lsn, s in right if k2 == k and ts <= t)
         want[i] = c[-1][2] if c else None
     assert got == want
+
+
+def test_bounded_broadcast_falls_back(spark, capsys):
+    from repdesk.operators.joins import bounded_broadcast, has_at_most
+    small, big = spark.range(10), spark.range(1000)
+    assert has_at_most(small, 10) and not has_at_most(big, 999)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(5000).withColumnRenamed("id", "k")
+        for side, hinted in ((small, True), (big, False)):
+            capsys.readouterr()
+            fact.join(bounded_broadcast(side.withColumnRenamed("id", "k"), 100), "k").explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == hinted
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
