@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repdesk.session import checkpoint_dir
+from repdesk.session import checkpoint_dir, materialize
 
 CHECKPOINT_EVERY = 4
 
@@ -49,27 +49,49 @@ def resolve_chains(nodes: DataFrame, node: str, parent: str, max_rounds: int = 1
     return done.withColumnRenamed("node", node)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite graph (``member``, ``token``).
 
-    Each member starts labelled with its own id; a token takes the smallest
-    label among its members and a member the smallest label among its
-    tokens, until no label changes. The per-token minimum is an aggregation
-    with map-side combine, so a token shared by a huge number of members is
-    reduced before it is shuffled. Returns (member, component).
+    A token links every member to its smallest one, so a token shared by a
+    huge number of members gives one link per member, and a token of a single
+    member gives none. Returns (member, component), the component being its
+    smallest member.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select("member", "token").distinct().checkpoint(eager=True)
-    labels = e.select("member").distinct().withColumn("label", F.col("member"))
-    for rnd in range(max_rounds):
-        token_label = (e.join(labels, "member").groupBy("token")
-                       .agg(F.min("label").alias("tlabel")))
-        new = (e.join(token_label, "token").groupBy("member")
-               .agg(F.min("tlabel").alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "member")
-                   .filter(F.col("label") < F.col("old")))
-        labels = new
-        if changed.isEmpty():
+    e = edges.select("member", "token").distinct()
+    first = e.groupBy("token").agg(F.min("member").alias("first"), F.count("*").alias("n"))
+    links = (e.join(first.filter("n > 1").drop("n"), "token")
+             .select(F.col("member").alias("a"), F.col("first").alias("b")))
+    found = linked_components(links)
+    return (e.select("member").distinct()
+            .join(found.withColumnRenamed("node", "member"), "member", "left")
+            .select("member", F.coalesce("component", "member").alias("component")))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Components of the graph whose links are the pairs (``a``, ``b``).
+
+    Returns (node, component) for every node that has a link to another one;
+    the component is its smallest node. Each round links the neighbours of a
+    node to the smallest among them, from the larger and then from the
+    smaller side, which halves distances at least: a chain of a thousand
+    links ends after about ten rounds. Rounds go on until each node has one
+    link, to a node that has none to a smaller one.
+    """
+    pair = [F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")]
+    e = materialize(links.filter("a <> b").select(*pair).distinct(), "links")
+    while True:
+        ways = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = ways.groupBy("u").agg(F.min("v").alias("m"))
+        large = (ways.filter("v > u").join(least, "u")
+                 .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(least, "hi").filter("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+                 .unionByName(least.select("hi", F.col("m").alias("lo"))).distinct())
+        e = materialize(small, "links")
+        roots = e.select(F.col("lo").alias("hi")).distinct()
+        if (e.join(roots, "hi", "left_semi").isEmpty()
+                and e.groupBy("hi").count().filter("count > 1").isEmpty()):
             break
-    return labels.withColumnRenamed("label", "component")
+    nodes = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    return nodes.unionByName(e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (all stored instants are
 # UTC), adaptive execution for runtime coalescing and skew splitting, and
@@ -58,3 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's own tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder that all executors share.
+
+    Later plans read the files, so a lost executor costs no recomputation of
+    what lies before them. The folder is under ``spark.checkpoint.dir`` and
+    may be removed when the job's results have been written.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
