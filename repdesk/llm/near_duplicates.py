@@ -20,7 +20,6 @@ ever written out: a unit returns one link per linked class.
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repdesk.llm.tables import read_text_table
 from repdesk.llm.words import Words, mix, words_of
 from repdesk.operators.graph import linked_components
 from repdesk.session import materialize
@@ -269,4 +269,4 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
     """Near copies among all documents: 3-word shingles, at least 85 % alike."""
-    return near_duplicates(spark.read.parquet(os.path.join(base, "documents.parquet")), shingle=3, percent=85)
+    return near_duplicates(read_text_table(spark, base, "documents"), shingle=3, percent=85)

@@ -1,7 +1,7 @@
 """Words and word windows of whole Arrow text columns, as numpy arrays.
 
 A word is a maximal run of bytes other than space and the ASCII controls
-tab to carriage return; A-Z count as a-z.  All texts of a batch are cut and
+tab to carriage return; A-Z count as a-z unless ``fold`` is off.  All texts of a batch are cut and
 hashed together, a few megabytes at a time, so memory stays bounded however
 long the texts are and no Python loop runs per word.
 
@@ -41,8 +41,9 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[LOWER]
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BYTE[SPACE] = 0
+_FOLDED = _BYTE[LOWER]
 _BASE = 0x9FB21C651E98DF25
 _LOW, _HIGH = _powers(_BASE, 1 << 16), _powers(pow(_BASE, 1 << 16, 1 << 64), 1 << 16)
 
@@ -99,7 +100,7 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         a = b
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0, fold: bool = True) -> Words:
     """Cut the texts at ``offsets`` of ``data`` into words."""
     rows = len(offsets) - 1
     full = offsets[1:] > offsets[:-1]
@@ -118,7 +119,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> Words:
         return Words(first, rows, data, offsets, none, none, none, np.zeros(0, np.uint64))
     lead = int(start[0])
     place = np.arange(lead, len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
-    value = _BYTE[data[lead:]] * _LOW[place & 0xFFFF]
+    value = (_FOLDED if fold else _BYTE)[data[lead:]] * _LOW[place & 0xFFFF]
     if int((end - start).max()) > 1 << 16:
         value *= _HIGH[(place >> 16) & 0xFFFF]
     hashed = np.add.reduceat(value, start - lead) + (end - start).astype(np.uint64)
@@ -126,9 +127,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> Words:
     return Words(first, rows, data, offsets, row, start, end, mix(hashed))
 
 
-def words_of(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Words]:
+def words_of(column: pa.Array, fold: bool = True, size: int = CHUNK_BYTES) -> Iterator[Words]:
     """The words of a text column, some texts at a time."""
     offsets, data = text_buffers(column)
     for a, b in chunks(offsets, size):
         lo, hi = int(offsets[a]), int(offsets[b])
-        yield split_words(data[lo:hi], offsets[a:b + 1] - lo, a)
+        yield split_words(data[lo:hi], offsets[a:b + 1] - lo, a, fold)
