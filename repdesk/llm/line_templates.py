@@ -107,6 +107,18 @@ def drop_repeated_lines(documents: DataFrame, min_docs: int = 10) -> DataFrame:
             .withColumn("n_dropped_lines", F.coalesce(F.size(lines), F.lit(0))).drop(key, lines))
 
 
+def drop_boilerplate(documents: DataFrame, min_docs: int = 10) -> DataFrame:
+    """Documents without boilerplate lines, in their own columns; n_chars follows the text.
+
+    A document that consisted of nothing but lines kept elsewhere goes.
+    """
+    left = drop_repeated_lines(documents, min_docs)
+    left = left.filter((F.col("n_dropped_lines") == 0) | F.col("text").rlike("[^ \\t-\\r]"))
+    if "n_chars" in documents.columns:
+        left = left.withColumn("n_chars", F.when(F.col("n_dropped_lines") == 0, F.col("n_chars")).otherwise(F.length("text")))
+    return left.select(*[F.col(f"`{c}`") for c in documents.columns])
+
+
 def line_templates_job(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines whose template recurs in ten documents or more."""
     documents = read_text_table(spark, base, "documents")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repdesk.llm.tables import read_text_table
+from repdesk.llm.tables import read_text_table, unused_name
 from repdesk.llm.words import Words, mix, words_of
 from repdesk.operators.graph import linked_components
 from repdesk.session import materialize
@@ -267,6 +267,13 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest doc_id."""
+    name = unused_name(documents, "_copy")
+    copies = near_duplicates(documents, shingle, percent).filter("NOT kept").select(F.col("doc_id").alias(name))
+    return documents.join(copies, F.col("doc_id").cast("long") == F.col(name), "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
     """Near copies among all documents: 3-word shingles, at least 85 % alike."""
     return near_duplicates(read_text_table(spark, base, "documents"), shingle=3, percent=85)
