@@ -10,7 +10,9 @@ anew.  The window grows until nothing outside it can change:
   the right half has too.
 * Within one piece, a row of tokens is the encoding of its bytes exactly if
   each two neighbours are the encoding of theirs, so a window is wide enough
-  when its outer neighbours agree with it.
+  when its outer neighbours agree with it.  Short pieces are encoded by the
+  same fact: the longest token that agrees with the one before it is taken,
+  and taken back if nothing fits behind it.
 
 Decoding concatenates the tokens' bytes up the same kind of tree.
 """
@@ -18,6 +20,7 @@ Decoding concatenates the tokens' bytes up the same kind of tree.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
@@ -37,7 +40,7 @@ LOOKS_AHEAD = 3         # characters from a piece's start that decide between it
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_CHARS, LEAF_BYTES = 2048, 24
-REMEMBERED = 200_000    # encoded pieces that a task keeps at hand
+REMEMBERED = 300_000    # encoded pieces, and pairs of tokens, that a worker keeps at hand
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,7 +57,8 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.longest = max(map(len, ranks), default=1)
 
     def merge(self, data: bytes) -> list[int]:
         """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token."""
@@ -81,13 +85,35 @@ class BytePairs:
 
     def agree(self, a: int, b: int) -> bool:
         """Whether two tokens stay as they are side by side."""
-        known = self.neighbours.get((a, b))
+        key = a << 32 | b
+        known = self.neighbours.get(key)
         if known is None:
-            if len(self.neighbours) >= REMEMBERED:
-                self.neighbours.clear()
-            known = self.neighbours[a, b] = self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
+            known = self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
+            if len(self.neighbours) < REMEMBERED:
+                self.neighbours[key] = known
         return known
 
+    def encode_short(self, data: bytes) -> list[int]:
+        """Longest agreeing tokens from the left, with backtracking."""
+        ranks, n = self.ranks, len(data)
+        out: list[int] = []
+        starts: list[int] = []
+        i, stop = 0, min(n, self.longest)
+        while i < n:
+            while stop > i:
+                rank = ranks.get(data[i:stop])
+                if rank is not None and (not out or self.agree(out[-1], rank)):
+                    break
+                stop -= 1
+            if stop > i:
+                out.append(rank)
+                starts.append(i)
+                i, stop = stop, min(n, stop + self.longest)
+            else:
+                out.pop()
+                i, stop = starts.pop(), i - 1
+        return out
+
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring byte strings of one piece."""
         a, b = 0, 0                             # tokens of either side in the window
@@ -103,7 +129,7 @@ class BytePairs:
 
     def encode_bytes(self, data: bytes) -> list[int]:
         if len(data) <= LEAF_BYTES:
-            return self.merge(data)
+            return self.encode_short(data)
         half = len(data) // 2
         return self.join_tokens(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
 
@@ -113,9 +139,7 @@ class BytePairs:
             data = piece.encode()
             whole = self.ranks.get(data)
             known = (whole,) if whole is not None else tuple(self.encode_bytes(data))
-            if len(piece) <= LEAF_CHARS:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
+            if len(piece) <= LEAF_BYTES and len(self.pieces) < REMEMBERED:
                 self.pieces[piece] = known
         return known
 
@@ -162,10 +186,15 @@ class BytePairs:
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
 
-def _per_task(ranks: dict[bytes, int], work: Callable[[BytePairs, pa.Array], pa.Array], returns: str, column: Column) -> Column:
-    """Apply ``work`` to a column with one coder for all batches of a task."""
+_CODERS: dict[str, BytePairs] = {}      # by worker process, so that later tasks find pieces encoded
+
+
+def _per_worker(ranks: dict[bytes, int], work: Callable[[BytePairs, pa.Array], pa.Array], returns: str, column: Column) -> Column:
+    """Apply ``work`` to a column with one coder for all tasks of a worker."""
+    name = hashlib.sha256(b" ".join(b"%d %s" % (r, t.hex().encode()) for t, r in ranks.items())).hexdigest()
+
     def run(columns):
-        coder = BytePairs(ranks)
+        coder = _CODERS.get(name) or _CODERS.setdefault(name, BytePairs(ranks))
         for values in columns:
             yield work(coder, values)
 
@@ -185,12 +214,12 @@ def _decode(coder: BytePairs, ids: pa.Array) -> pa.Array:
 
 def encode_column(ranks: dict[bytes, int], text: str | Column) -> Column:
     """Token ids of a text column; a null text counts as empty and has none."""
-    return _per_task(ranks, _encode, "array<int>", F.col(text).cast("string") if isinstance(text, str) else text)
+    return _per_worker(ranks, _encode, "array<int>", F.col(text).cast("string") if isinstance(text, str) else text)
 
 
 def decode_column(ranks: dict[bytes, int], ids: str | Column) -> Column:
     """The bytes that a column of token ids stands for; null for null."""
-    return _per_task(ranks, _decode, "binary", F.col(ids) if isinstance(ids, str) else ids)
+    return _per_worker(ranks, _decode, "binary", F.col(ids) if isinstance(ids, str) else ids)
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], column: str = "token_ids") -> DataFrame:
