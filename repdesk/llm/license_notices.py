@@ -5,7 +5,8 @@ compared with license templates by the Dice coefficient of their word pairs:
 twice the common pairs over the pairs of both.  A coefficient of ``t`` needs
 sizes within a factor of t / (2 - t), so lines that are too short or long for
 every template are dropped by their length alone, and the rest only meets
-templates of fitting size.
+templates of fitting size.  Pairs are built for lines that have one of the
+words without which no template is similar enough.
 """
 
 from __future__ import annotations
@@ -63,8 +64,8 @@ LEAST_DICE = 0.8
 
 
 def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1), lambda w: w != "")
+    """Lower-case runs of letters and digits, and an empty string before or after them at times."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1)
 
 
 def word_pairs(listed: Column) -> Column:
@@ -73,10 +74,33 @@ def word_pairs(listed: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(listed, F.lit(1), n), F.slice(listed, F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(least_dice: float) -> list[str]:
+    """Words of which every similar enough text has at least one.
+
+    A text that reaches the coefficient shares more than d / (2 - d) of a
+    template's pairs. The longest words of each template are taken until the
+    pairs without any of them are fewer.
+    """
+    found: set[str] = set()
+    for text in (t for texts in TEMPLATES.values() for t in texts):
+        w = plain_words(text)
+        pairs = {*zip(w, w[1:])}
+        need = least_dice / (2 - least_dice) * len(pairs)
+        for word in sorted({*w}, key=lambda x: (x not in found, -len(x), x)):
+            if sum(not {*p} & found for p in pairs) < need:
+                break
+            found.add(word)
+    return sorted(found)
+
+
+def plain_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
 def template_pairs(spark: SparkSession) -> DataFrame:
     """One row per template and word pair: template, license, t_pairs and pair. A fixed table of a few hundred rows."""
     rows = [(f"{license}/{k}", license, text) for license, texts in TEMPLATES.items() for k, text in enumerate(texts)]
-    pairs = spark.createDataFrame(rows, "template string, license string, text string").withColumn("pairs", word_pairs(words(F.col("text"))))
+    pairs = spark.createDataFrame(rows, "template string, license string, text string").withColumn("pairs", word_pairs(F.array_remove(words(F.col("text")), "")))
     return pairs.select("template", "license", F.size("pairs").alias("t_pairs"), F.explode("pairs").alias("pair"))
 
 
@@ -84,16 +108,21 @@ def license_notices(documents: DataFrame, least_dice: float = LEAST_DICE) -> Dat
     """License notices by document: doc_id, line, license, dice and notice.
 
     Takes doc_id and text; other columns are ignored. Every line is compared,
-    numbered from 1, and texts of several lines also as a whole, as line 0.
+    numbered from 1, and texts of several lines also as a whole, as line 0,
+    unless they are four times as long as the longest template.
     A line gets its most similar license, of equals the first by name. Null
     and empty texts have none; repeated rows give one result.
     """
     fit = least_dice / (2 - least_dice)
-    sizes = [len({*zip(w, w[1:])}) for texts in TEMPLATES.values() for t in texts for w in ["".join(c if c.isalnum() else " " for c in t.lower()).split()]]
+    sizes = [len({*zip(w, w[1:])}) for texts in TEMPLATES.values() for w in map(plain_words, texts)]
+    longest = 4 * max(len(t) for texts in TEMPLATES.values() for t in texts)
     lines = F.split("text", "\n", -1)
-    units = documents.select("doc_id", F.posexplode(F.concat(F.when(F.size(lines) > 1, F.array("text")).otherwise(F.array(F.lit(None).cast("string"))), lines)).alias("line", "notice"))
+    whole = F.when((F.size(lines) > 1) & (F.length("text") <= longest), F.col("text"))
+    units = documents.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line", "notice"))
+    telling = F.array(*map(F.lit, telling_words(least_dice)))
     sized = (units.withColumn("words", words(F.col("notice"))).filter(F.size("words") > fit * min(sizes))
-             .withColumn("pairs", word_pairs(F.col("words"))).withColumn("n_pairs", F.size("pairs"))
+             .filter(F.arrays_overlap("words", telling))
+             .withColumn("pairs", word_pairs(F.array_remove("words", ""))).withColumn("n_pairs", F.size("pairs"))
              .filter(F.col("n_pairs").between(fit * min(sizes), max(sizes) / fit)))
     met = (sized.select("doc_id", "line", "notice", "n_pairs", F.explode("pairs").alias("pair"))
            .join(F.broadcast(template_pairs(documents.sparkSession)), "pair")
