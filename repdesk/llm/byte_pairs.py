@@ -10,9 +10,9 @@ anew.  The window grows until nothing outside it can change:
   the right half has too.
 * Within one piece, a row of tokens is the encoding of its bytes exactly if
   each two neighbours are the encoding of theirs, so a window is wide enough
-  when its outer neighbours agree with it.  Short pieces are encoded by the
-  same fact: the longest token that agrees with the one before it is taken,
-  and taken back if nothing fits behind it.
+  when its outer neighbours agree with it.
+
+The leaves of the tree, pieces of a few bytes, are encoded by tiktoken.
 
 Decoding concatenates the tokens' bytes up the same kind of tree.
 """
@@ -29,6 +29,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Remembered(dict):
+    """Results of a function by argument; short arguments are kept, as far as there is room."""
+
+    def __init__(self, work: Callable[[str], tuple[int, ...]]):
+        self.work = work
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        out = self.work(piece)
+        if len(piece) <= LEAF_BYTES and len(self) < REMEMBERED:
+            self[piece] = out
+        return out
+
+
 class BytePairs:
     """Encoder and decoder for one set of ranks."""
 
@@ -56,9 +70,9 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces = Remembered(self.encode_piece)
         self.neighbours: dict[int, bool] = {}
-        self.longest = max(map(len, ranks), default=1)
+        self.leaf = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def merge(self, data: bytes) -> list[int]:
         """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token."""
@@ -93,27 +107,6 @@ class BytePairs:
                 self.neighbours[key] = known
         return known
 
-    def encode_short(self, data: bytes) -> list[int]:
-        """Longest agreeing tokens from the left, with backtracking."""
-        ranks, n = self.ranks, len(data)
-        out: list[int] = []
-        starts: list[int] = []
-        i, stop = 0, min(n, self.longest)
-        while i < n:
-            while stop > i:
-                rank = ranks.get(data[i:stop])
-                if rank is not None and (not out or self.agree(out[-1], rank)):
-                    break
-                stop -= 1
-            if stop > i:
-                out.append(rank)
-                starts.append(i)
-                i, stop = stop, min(n, stop + self.longest)
-            else:
-                out.pop()
-                i, stop = starts.pop(), i - 1
-        return out
-
     def join_tokens(self, left: list[int], right: list[int]) -> list[int]:
         """The encoding of two neighbouring byte strings of one piece."""
         a, b = 0, 0                             # tokens of either side in the window
@@ -129,19 +122,16 @@ class BytePairs:
 
     def encode_bytes(self, data: bytes) -> list[int]:
         if len(data) <= LEAF_BYTES:
-            return self.encode_short(data)
+            return self.merge(data)
         half = len(data) // 2
         return self.join_tokens(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
-        known = self.pieces.get(piece)
-        if known is None:
-            data = piece.encode()
-            whole = self.ranks.get(data)
-            known = (whole,) if whole is not None else tuple(self.encode_bytes(data))
-            if len(piece) <= LEAF_BYTES and len(self.pieces) < REMEMBERED:
-                self.pieces[piece] = known
-        return known
+        data = piece.encode()
+        if len(data) <= LEAF_BYTES:
+            return tuple(self.leaf(piece))
+        whole = self.ranks.get(data)
+        return (whole,) if whole is not None else tuple(self.encode_bytes(data))
 
     def join_pieces(self, left: list[str], right: list[str]) -> list[str]:
         """The pieces of two neighbouring texts that are in pieces each."""
@@ -177,7 +167,7 @@ class BytePairs:
         return self.join_pieces(self.split_text(text[:half]), self.split_text(text[half:]))
 
     def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.encode_piece, self.split_text(text)))
+        return chain.from_iterable(map(self.pieces.__getitem__, self.split_text(text)))
 
     def decode(self, ids: list[int]) -> bytes:
         if len(ids) <= LEAF_CHARS:

@@ -13,6 +13,7 @@ from repdesk.llm import byte_pairs as bp
 
 RANKS = bp.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bp.RANK_FILE))
 PUBLIC = tiktoken.Encoding("own", pat_str=bp.PATTERN, mergeable_ranks=RANKS, special_tokens={})
+CODER = bp.BytePairs(RANKS)
 TEXTS = st.text(st.sampled_from("aeinrstABé字1२½'’lrvemd  \n\t\r  .,!|😀́\x1c\x85"), max_size=80)
 
 
@@ -25,7 +26,7 @@ def small_leaves(monkeypatch):
 @settings(max_examples=1500, deadline=None)
 @given(TEXTS | st.text(max_size=60))
 def test_joins_equal_public_encoder(text):
-    coder = bp.BytePairs(RANKS)
+    coder = CODER
     for chars, size in ((4, 2), (1, 1), (2048, 24)):
         bp.LEAF_CHARS, bp.LEAF_BYTES = chars, size
         coder.pieces.clear()
@@ -35,8 +36,7 @@ def test_joins_equal_public_encoder(text):
 
 
 def test_every_token_is_its_own_encoding():
-    coder = bp.BytePairs(RANKS)
-    assert all(coder.merge(token) == [rank] for token, rank in RANKS.items())
+    assert all(CODER.merge(token) == [rank] for token, rank in RANKS.items())
 
 
 @pytest.mark.parametrize("text", ["x" * 5_001, "ab" * 3_000, " " * 4_097 + "a", "1" * 3_000, "!?" * 3_000, "é" * 3_001])
