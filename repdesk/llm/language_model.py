@@ -70,11 +70,16 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    head = counts.orderBy(F.desc("c"), "word").limit(HEAD).toPandas()
+    """Hold the words from the lowest count on with which they are no more than HEAD."""
+    step = F.floor(F.log2("c") * 16)
+    steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    held = steps.step[steps["count"].cumsum() <= HEAD]
+    head = counts.filter(step >= int(held.min())).toPandas() if len(held) else counts.limit(0).toPandas()
+    head = head.sort_values(["c", "word"], ascending=[False, True])
     word, count = head.word.to_numpy(np.int64).view(np.uint64), head.c.to_numpy(np.int64)
     own = np.where(np.arange(len(word)) < OWN, np.arange(len(word)), -1)
     order = np.argsort(word)
-    shared = (counts.join(F.broadcast(counts.orderBy(F.desc("c"), "word").limit(OWN).select("word")), "word", "left_anti")
+    shared = (counts.filter(~F.col("word").isin(head.word[:OWN].tolist()))
               .groupBy((F.col("word").bitwiseAND(F.lit(SHARED - 1))).alias("k")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).toPandas())
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
     tokens[:min(OWN, len(count))] = count[:OWN]
