@@ -7,6 +7,8 @@ checkpointing into the shared checkpoint folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from repdesk.session import checkpoint_dir, materialize
 CHECKPOINT_EVERY = 4
 
 
-def resolve_chains(nodes: DataFrame, node: str, parent: str, max_rounds: int = 1000) -> DataFrame:
+def resolve_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` links from every node until a null, an unknown id or a repeat.
 
     Returns one row per node: ``node``, ``path`` (array of known nodes visited,
@@ -28,7 +30,7 @@ def resolve_chains(nodes: DataFrame, node: str, parent: str, max_rounds: int = 1
     known = nodes.select(F.col(node).alias("_known")).distinct()
     state = nodes.select(F.col(node).alias("node"), F.array(F.col(node)).alias("path"))
     done = None
-    for rnd in range(max_rounds):
+    for rnd in count():
         step = (state.withColumn("_cur", F.element_at("path", -1))
                 .join(links, "_cur", "left")
                 .join(known, F.col("_next") == F.col("_known"), "left"))

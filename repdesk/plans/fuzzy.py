@@ -2,9 +2,7 @@
 
 Candidate pairs share a blocking key: the last 8 phone digits, the email
 user part, or the normalized name (accents folded, letters only, tokens
-sorted). A key held by more than ``max_block`` accounts identifies nobody
-(a switchboard number, a generic mailbox) and does not block. Pairs are
-scored with Levenshtein similarity of the normalized names plus contact
+sorted). Pairs are scored with Levenshtein similarity of the normalized names plus contact
 agreement; exact email matches are left to the exact email link.
 """
 
@@ -39,14 +37,12 @@ def _keys(df: DataFrame, id_col: str) -> DataFrame:
     return df.select(id_col, F.explode(keys).alias("key")).filter(F.col("key").isNotNull()).distinct()
 
 
-def account_fuzzy_match(leads, accounts, min_score: float = 0.6, max_block: int = 50) -> DataFrame:
+def account_fuzzy_match(leads, accounts, min_score: float = 0.6) -> DataFrame:
     l = (lead_ingest(leads).select("lead_uid", "name", "email", "phone")
          .withColumn("_name", norm_name(F.col("name"))))
     a = (accounts.select("account_id", "legal_name", "email", "phone")
          .withColumn("_name", norm_name(F.col("legal_name"))))
     ak = _keys(a, "account_id")
-    common = ak.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") <= max_block)
-    ak = ak.join(common.select("key"), "key")
     cand = (_keys(l, "lead_uid").join(ak, "key").groupBy("lead_uid", "account_id")
             .agg(F.collect_set(F.substring("key", 1, 1)).alias("keys")))
     lc = l.select("lead_uid", F.col("_name").alias("l_name"), norm_email(F.col("email")).alias("l_email"),

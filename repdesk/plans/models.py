@@ -47,8 +47,7 @@ def _p1(col: str = "probability") -> F.Column:
 
 # ---------------------------------------------------------------- k-means segments
 
-def account_kmeans_segments(invoices, lines, k: int = 5, seed: int = 11,
-                            max_rounds: int = 200) -> DataFrame:
+def account_kmeans_segments(invoices, lines, k: int = 5, seed: int = 11) -> DataFrame:
     """Five behavior segments from standardized recency, log frequency, log value.
 
     Spark's k-means (k-means|| start, Lloyd steps) gives the clustering;
@@ -82,7 +81,7 @@ def account_kmeans_segments(invoices, lines, k: int = 5, seed: int = 11,
         return df.withColumn("cluster", best.cast("int"))
 
     cur = assign(x, centers).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         means = {r["cluster"]: [r["c1"], r["c2"], r["c3"]] for r in
                  cur.groupBy("cluster").agg(F.avg("x1").alias("c1"), F.avg("x2").alias("c2"),
                                             F.avg("x3").alias("c3")).collect()}

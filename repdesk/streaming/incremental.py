@@ -35,21 +35,21 @@ def incremental_monthly_sales(spark: SparkSession, base: str, target: str,
     Each batch takes the documents received on its UTC dates, sums them per
     (branch, month) and merges the sums into the months they touch, so a
     late document restates its month. Documents are unique, so merging is
-    additive and equals a full recompute. The table records the last
-    completed date; a rerun resumes after it and repeats nothing. Returns
-    the number of batches merged.
+    additive and equals a full recompute. The table records when the last
+    merged document was received; a rerun takes up the documents received
+    after it, on the same day too, and repeats nothing. Returns the number of
+    batches merged.
     """
     t = Tables(spark, base)
     branches = t.branches
     cur = read_latest(spark, target, MONTHLY_STATE)
     done = None
     if cur is not None:
-        row = cur.agg(F.max("through")).first()
+        row = cur.agg(F.max("last_received_at")).first()
         done = row[0] if row else None
-    days = (t.invoices.filter(F.col("status") == "issued")
+    new = F.lit(True) if done is None else F.col("received_at") > F.lit(done)
+    days = (t.invoices.filter((F.col("status") == "issued") & new)
             .select(F.to_date("received_at").alias("d")).distinct())
-    if done is not None:
-        days = days.filter(F.col("d") > F.lit(done))
     pending = sorted(r["d"] for r in days.collect())  # one row per load day
     batches = [pending[i:i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     if max_batches is not None:
@@ -58,7 +58,7 @@ def incremental_monthly_sales(spark: SparkSession, base: str, target: str,
         return 0
     # documents of all pending days, totalled once for this run; each batch
     # then takes its own load days from this frame
-    pending_docs = (_batch_docs(t, branches, batches[0][0], batches[-1][-1])
+    pending_docs = (_batch_docs(t, branches, batches[0][0], batches[-1][-1]).filter(new)
                     .select("branch_id", "month", "net", "received_at",
                             F.to_date("received_at").alias("_rd"))
                     .persist())

@@ -43,10 +43,9 @@ def test_change_feed_apply_replay_resume(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     t = Tables(spark, base)
     root = os.path.join(tempfile.mkdtemp(prefix="cdc-"), "customers")
-    lsns = sorted(r[0] for r in t.account_updates.select("change_lsn").distinct().collect())
-    cut = lsns[len(lsns) // 2]
-    master.apply_change_feed(spark, t.accounts, t.account_updates.filter(F.col("change_lsn") <= cut), root)
-    master.apply_change_feed(spark, t.accounts, t.account_updates, root)   # resumes after `cut`
+    arrived = t.account_updates.limit(t.account_updates.count() // 2)      # in arrival order, not by lsn
+    master.apply_change_feed(spark, t.accounts, arrived, root)
+    master.apply_change_feed(spark, t.accounts, t.account_updates, root)
     master.apply_change_feed(spark, t.accounts, t.account_updates, root)   # replay: nothing new
     v = complete_versions(spark, root)
     last = spark.read.schema(CUSTOMER_STATE).parquet(v[max(v)])
