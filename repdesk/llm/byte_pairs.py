@@ -4,6 +4,13 @@ Encoded texts form a monoid: a text is cut in halves, each half is encoded on
 its own, and neighbours are joined by encoding a window around their boundary
 anew.  The window grows until nothing outside it can change:
 
+* A space after another character always begins a piece of the split pattern,
+  whatever lies around it, and no token crosses it.  A window from the last such
+  place in the left half to the first one in the right half is wide enough.
+
+Halves without such a place (long words, texts without spaces, long white space)
+are joined by pieces, and long pieces by tokens:
+
 * A piece of the split pattern is settled when it ends before its half does
   and at least three characters follow its first one (the pattern looks no
   further).  From there on pieces are cut anew until a cut falls on one that
@@ -12,7 +19,8 @@ anew.  The window grows until nothing outside it can change:
   each two neighbours are the encoding of theirs, so a window is wide enough
   when its outer neighbours agree with it.
 
-The leaves of the tree, pieces of a few bytes, are encoded by tiktoken.
+The leaves of the tree, texts of up to LEAF_CHARS characters and pieces of a few
+bytes, are encoded by tiktoken.
 
 Decoding concatenates the tokens' bytes up the same kind of tree.
 """
@@ -24,10 +32,10 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +48,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKS_AHEAD = 3         # characters from a piece's start that decide between its alternatives
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-LEAF_CHARS, LEAF_BYTES = 2048, 24
+LEAF_CHARS, LEAF_BYTES, LEAF_TOKENS = 2048, 24, 65_536
 REMEMBERED = 300_000    # encoded pieces, and pairs of tokens, that a worker keeps at hand
 
 
@@ -50,6 +58,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def last_cut(text: str, end: int) -> int:
+    """The last space before ``end`` that follows another character; -1 if there is none."""
+    at = text.rfind(" ", 1, end)
+    while at > 0 and text[at - 1].isspace():
+        at = text.rfind(" ", 1, at)
+    return at
+
+
+def first_cut(text: str, start: int) -> int:
+    """The first space that follows another character from ``start`` on; -1 if there is none."""
+    at = text.find(" ", start + 1)
+    while at > 0 and text[at - 1].isspace():
+        at = text.find(" ", at + 1)
+    return at
+
+
 class Remembered(dict):
     """Results of a function by argument; short arguments are kept, as far as there is room."""
 
@@ -69,6 +93,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.table = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         self.split = regex.compile(pattern).findall
         self.pieces = Remembered(self.encode_piece)
         self.neighbours: dict[int, bool] = {}
@@ -166,14 +191,32 @@ class BytePairs:
         half = len(text) // 2
         return self.join_pieces(self.split_text(text[:half]), self.split_text(text[half:]))
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.pieces.__getitem__, self.split_text(text)))
+    def without(self, tokens: list[int], text: str, end: int) -> None:
+        """Take the tokens of ``text`` off one end (-1: the last, 0: the first) of a row of tokens."""
+        size, n = len(text.encode()), 0
+        while size:
+            size -= len(self.tokens[tokens[end - n if end else n]])
+            n += 1
+        del tokens[len(tokens) - n if end else 0:len(tokens) if end else n]
 
-    def decode(self, ids: list[int]) -> bytes:
-        if len(ids) <= LEAF_CHARS:
-            return b"".join(map(self.tokens.__getitem__, ids))
-        half = len(ids) // 2
-        return self.decode(ids[:half]) + self.decode(ids[half:])
+    def encode(self, text: str) -> list[int]:
+        if len(text) <= LEAF_CHARS:
+            return self.leaf(text)
+        half = len(text) // 2
+        start, stop = last_cut(text, half), first_cut(text, half)
+        if start < 0 or stop < 0:
+            return list(chain.from_iterable(map(self.pieces.__getitem__, self.split_text(text))))
+        left, right = self.encode(text[:half]), self.encode(text[half:])
+        self.without(left, text[start:half], -1)
+        self.without(right, text[half:stop], 0)
+        return left + self.encode(text[start:stop]) + right
+
+    def decode(self, ids: pa.Array) -> bytes:
+        if len(ids) > LEAF_TOKENS:
+            half = len(ids) // 2
+            return self.decode(ids[:half]) + self.decode(ids[half:])
+        leaf = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), self.table.take(ids))
+        return pc.binary_join(leaf, b"")[0].as_py()
 
 
 _CODERS: dict[str, BytePairs] = {}      # by worker process, so that later tasks find pieces encoded
@@ -193,13 +236,13 @@ def _per_worker(ranks: dict[bytes, int], work: Callable[[BytePairs, pa.Array], p
 
 
 def _encode(coder: BytePairs, texts: pa.Array) -> pa.Array:
-    ids = [np.fromiter(coder.encode(t.as_py() or ""), np.int32) for t in texts]
-    edges = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    ids = [pa.array(coder.encode(t.as_py() or ""), pa.int32()) for t in texts]
+    edges = pa.array(accumulate(map(len, ids), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(edges, pa.chunked_array(ids, pa.int32()).combine_chunks())
 
 
 def _decode(coder: BytePairs, ids: pa.Array) -> pa.Array:
-    return pa.array([coder.decode(x.values.to_pylist()) if x.is_valid else None for x in ids], pa.binary())
+    return pa.array([coder.decode(x.values) if x.is_valid else None for x in ids], pa.binary())
 
 
 def encode_column(ranks: dict[bytes, int], text: str | Column) -> Column:
@@ -229,7 +272,7 @@ def token_digests(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     have no tokens and the digests of an empty string.
     """
     ids = encode_documents(documents.select("doc_id", "text"), ranks).select("doc_id", "token_ids")
-    listed = F.translate(F.col("token_ids").cast("string"), "[] ", "")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                       F.sha2(decode_column(ranks, "token_ids"), 256).alias("decoded_sha256"))
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -27,19 +28,18 @@ def small_leaves(monkeypatch):
 @given(TEXTS | st.text(max_size=60))
 def test_joins_equal_public_encoder(text):
     coder = CODER
-    for chars, size in ((4, 2), (1, 1), (2048, 24)):
-        bp.LEAF_CHARS, bp.LEAF_BYTES = chars, size
+    for bp.LEAF_CHARS, bp.LEAF_BYTES, bp.LEAF_TOKENS in ((4, 2, 3), (1, 1, 1), (2048, 24, 65_536)):
         coder.pieces.clear()
         ids = list(coder.encode(text))
         assert ids == PUBLIC.encode_ordinary(text)
-        assert coder.decode(ids) == text.encode()
+        assert coder.decode(pa.array(ids, pa.int32())) == text.encode()
 
 
 def test_every_token_is_its_own_encoding():
     assert all(CODER.merge(token) == [rank] for token, rank in RANKS.items())
 
 
-@pytest.mark.parametrize("text", ["x" * 5_001, "ab" * 3_000, " " * 4_097 + "a", "1" * 3_000, "!?" * 3_000, "é" * 3_001])
+@pytest.mark.parametrize("text", ["x" * 5_001, "ab" * 3_000, " " * 4_097 + "a", "a b" + " " * 9_000 + "c d" * 2_000, "word " * 900 + "x" * 9_000 + " word" * 900, "1" * 3_000, "!?" * 3_000, "é" * 3_001])
 def test_long_pieces(text):
     assert list(bp.BytePairs(RANKS).encode(text)) == PUBLIC.encode_ordinary(text)
 
