@@ -1,6 +1,6 @@
-"""Approximate summaries over the whole line table: distinct buyers per
-product-month (HyperLogLog++), ticket percentiles per branch (Greenwald-
-Khanna quantile sketch) and the most sold products per month."""
+"""Summaries over the whole line table that may be approximate: distinct
+buyers per product-month, ticket percentiles per branch (Greenwald-Khanna
+quantile sketch) and the most sold products per month."""
 
 from __future__ import annotations
 
@@ -12,18 +12,18 @@ from repdesk.plans.common import SALE_TYPES, WALK_IN_ACCOUNT, document_totals, s
 from repdesk.sources.tables import Tables
 
 
-def approx_distinct_buyers(invoices, lines, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct buying accounts per product and UTC month.
+def approx_distinct_buyers(invoices, lines) -> DataFrame:
+    """Distinct buying accounts per product and UTC month.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: each group keeps
-    a fixed-size register array however many buyers it has, and partial
-    sketches merge across tasks.
+    Most products have few buyers a month, so a sketch per group and task
+    would take far more room than the buyers themselves. Repeated buyers are
+    dropped within each task first, and what is left is counted exactly.
     """
     cond = (F.col("doc_type").isin(*SALE_TYPES) & F.col("account_id").isNotNull()
             & (F.col("account_id") != WALK_IN_ACCOUNT))
     s = sales_lines(invoices, lines, cond).filter((F.col("qty") > 0) & F.col("product_id").isNotNull())
-    return (s.groupBy("product_id", utc_month("issued_at").alias("month"))
-            .agg(F.approx_count_distinct("account_id", rsd).alias("buyers")))
+    return (s.select("product_id", utc_month("issued_at").alias("month"), "account_id").distinct()
+            .groupBy("product_id", "month").agg(F.count(F.lit(1)).alias("buyers")))
 
 
 def approx_distinct_buyers_job(spark: SparkSession, base: str) -> DataFrame:

@@ -296,13 +296,15 @@ FROM r GROUP BY branch_id, month
 
 
 def delivery_attach_rate(invoices, lines, branches) -> DataFrame:
-    """Share of sales documents carrying a delivery-charge line, per branch-month."""
+    """Share of sales documents carrying a delivery-charge line, per branch-month.
+
+    Copies of a line name the same product, so only delivery lines are read
+    and shuffled.
+    """
     from repdesk.plans.common import DELIVERY_PRODUCT, distinct_lines, purchases
-    flags = (distinct_lines(lines)
-             .withColumn("_dl", F.col("product_id") == DELIVERY_PRODUCT)
+    flags = (distinct_lines(lines.filter(F.col("product_id") == DELIVERY_PRODUCT))
              .groupBy("invoice_id")
-             .agg(F.max(F.col("_dl").cast("int")).alias("has_delivery"),
-                  F.sum(F.when(F.col("_dl"), line_net())).alias("delivery_net")))
+             .agg(F.lit(1).alias("has_delivery"), F.sum(line_net()).alias("delivery_net")))
     docs = purchases(invoices).select("invoice_id", "branch_id", "issued_at")
     docs = with_branch_clock(docs.join(flags, "invoice_id", "left"), branches)
     return (docs.groupBy("branch_id", month_start("sale_date").alias("month"))

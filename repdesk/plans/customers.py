@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, count_ratio, ratio
 from repdesk.functions.timeutil import ts_literal, utc_month
-from repdesk.operators.joins import bounded_broadcast
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.branch_sales import SALES_LINES_SQL
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT,
@@ -26,7 +25,6 @@ from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT,
 from repdesk.sources.tables import Tables
 
 AS_OF = dt.datetime(2026, 7, 1)
-SEGMENT_RANK_ROWS = 10_000
 DAY_US = 86_400_000_000
 
 
@@ -495,8 +493,8 @@ def cross_sell_categories(accounts, invoices, lines, products, as_of: dt.datetim
                           k: int = 3) -> DataFrame:
     """Per active customer, the top ``k`` categories it never bought, by segment penetration.
 
-    Segment rankings (one ordered array of categories per segment) are
-    broadcast after a row-count check; each customer's bought set is an
+    Segment rankings are one ordered array of categories per segment, which
+    adaptive execution broadcasts once it has seen their size; each customer's bought set is an
     array of at most the catalog's categories, and offers are the ranked
     array filtered by it, with no customer x category expansion.
     """
@@ -518,7 +516,6 @@ def cross_sell_categories(accounts, invoices, lines, products, as_of: dt.datetim
                       & (F.col("issued_at") < _as_of_ts(as_of)))
               .select("account_id").distinct().join(seg, "account_id"))
     have = bought.groupBy("account_id").agg(F.collect_set("category").alias("have"))
-    seg_rank = bounded_broadcast(seg_rank, SEGMENT_RANK_ROWS)
     offers = (active.join(have, "account_id", "left").join(seg_rank, "segment")
               .withColumn("cands", F.filter("ranked", lambda x: ~F.coalesce(
                   F.array_contains(F.col("have"), x["category"]), F.lit(False))))

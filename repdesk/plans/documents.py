@@ -12,6 +12,7 @@ from repdesk.operators.joins import bounded_broadcast
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.common import LINE_COLS, dim, distinct_lines, with_branch_clock
 from repdesk.sources.tables import Tables
+from repdesk.streaming.feeds import fresh_root
 
 
 def invoice_total_mismatch(invoices, lines, tolerance: float = 1.00) -> DataFrame:
@@ -134,8 +135,12 @@ def invoice_quarantine(invoices, lines, products) -> DataFrame:
 
 
 def invoice_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the curated and the quarantine table and return the curated lines as written."""
+    root = fresh_root(spark, "invoice_ingest")
+    curated, _ = write_invoice_tables(spark, base, f"{root}/lines", f"{root}/quarantine")
     t = Tables(spark, base)
-    return invoice_ingest(t.invoices, t.invoice_lines, t.products, t.branches)
+    rows = invoice_ingest(t.invoices, t.invoice_lines, t.products, t.branches)
+    return spark.read.schema(rows.schema).parquet(curated).select(*rows.columns)
 
 
 def invoice_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +160,8 @@ def write_invoice_tables(spark: SparkSession, base: str, curated_root: str,
     t = Tables(spark, base)
     cur = invoice_ingest(t.invoices, t.invoice_lines, t.products, t.branches) \
         .withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
-    a = write_version(cur.repartition("sale_month"), curated_root, partition_by=["sale_month"])
+    # rebalancing gathers a month's lines but splits months too large for one task
+    a = write_version(cur.hint("rebalance", "sale_month"), curated_root, partition_by=["sale_month"])
     b = write_version(invoice_quarantine(t.invoices, t.invoice_lines, t.products), quarantine_root)
     return a, b
 

@@ -3,7 +3,6 @@ person, matching to customer accounts, conversion and response time."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from repdesk.operators.asof import next_event_within
 from repdesk.plans.common import customer_purchases, latest_activities
 from repdesk.plans.customers import LATEST_ACTIVITIES_SQL
 from repdesk.sources.tables import Tables
+from repdesk.streaming.feeds import fresh_root
 
 # Declared schema of the lead payload (JSON object).
 PAYLOAD_SCHEMA = ("name string, email string, phone string, interest string, consent boolean, "
@@ -64,7 +64,10 @@ def lead_quarantine(leads: DataFrame) -> DataFrame:
 
 
 def lead_ingest_job(spark: SparkSession, base: str) -> DataFrame:
-    return lead_ingest(Tables(spark, base).leads)
+    """Write the clean and the quarantine table and return the clean leads as written."""
+    root = fresh_root(spark, "lead_ingest")
+    clean, _ = write_lead_tables(Tables(spark, base).leads, f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(clean)
 
 
 def write_lead_tables(leads: DataFrame, clean_root: str, quarantine_root: str) -> tuple[str, str]:

@@ -22,7 +22,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repdesk.functions.text import is_reached
+from repdesk.functions.text import is_reached, norm_outcome
 from repdesk.functions.timeutil import local_wall_clock, ts_literal
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT, customer_purchases, document_totals,
                                   dim, latest_activities, sales_lines)
@@ -110,17 +110,35 @@ def account_kmeans_segments_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- call reach
 
-def _daily_history(events: DataFrame, key: str, flag: str, prefix: str) -> DataFrame:
-    """Per (key, day): counts of events and flagged events on strictly earlier days."""
-    daily = events.groupBy(key, "day").agg(F.count(F.lit(1)).alias("_n"), F.sum(flag).alias("_k"))
+def call_reports(activities: DataFrame) -> DataFrame:
+    """What became known about calls on each day: ``n`` new calls, ``k`` more that reached the customer.
+
+    A correction counts from the day it was logged, as a change of what the
+    report before it said.
+    """
+    w = Window.partitionBy("activity_id").orderBy("logged_at")
+    hit = F.coalesce(is_reached(norm_outcome("outcome")), F.lit(False)).cast("int")
+    return (activities.filter(F.col("channel") == "call").dropDuplicates(["activity_id", "logged_at"])
+            .withColumn("_hit", hit).withColumn("_before", F.lag("_hit").over(w))
+            .select("rep_id", "account_id", F.to_date("logged_at").alias("day"),
+                    F.col("_before").isNull().cast("int").alias("n"),
+                    (F.col("_hit") - F.coalesce("_before", F.lit(0))).alias("k")))
+
+
+def _known_before(reports: DataFrame, calls: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per (key, day with a call): sums of the reports of strictly earlier days, and the last such day."""
+    asked = calls.select(key, "day", F.lit(0).alias("n"), F.lit(0).alias("k"))
+    daily = (reports.select(key, "day", "n", "k").unionByName(asked).filter(F.col(key).isNotNull())
+             .groupBy(key, "day").agg(F.sum("n").alias("_n"), F.sum("k").alias("_k")))
     w = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return daily.select(key, "day",
                         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(f"{prefix}_n"),
                         F.coalesce(F.sum("_k").over(w), F.lit(0)).alias(f"{prefix}_k"),
-                        F.max("day").over(w).alias(f"{prefix}_last"))
+                        F.max(F.when(F.col("_n") > 0, F.col("day"))).over(w).alias(f"{prefix}_last"))
 
 
 def call_features(activities, accounts, reps, branches) -> DataFrame:
+    """Calls with their outcome as ``label`` and features known on the day before each call."""
     r = dim(reps.select("rep_id", "branch_id"), "reps")
     b = dim(branches.select("branch_id", "tz"), "branches")
     calls = (latest_activities(activities).filter(F.col("channel") == "call")
@@ -129,10 +147,12 @@ def call_features(activities, accounts, reps, branches) -> DataFrame:
              .withColumn("day", F.to_date("occurred_at"))
              .withColumn("label", is_reached(F.col("outcome")).cast("int")))
     acc = accounts.select("account_id", F.coalesce("segment", F.lit("unknown")).alias("segment"))
-    hist_rep = _daily_history(calls.filter(F.col("rep_id").isNotNull()), "rep_id", "label", "rep")
-    hist_acc = _daily_history(calls.filter(F.col("account_id").isNotNull()), "account_id", "label", "acc")
-    f = (calls.join(acc, "account_id", "left").join(hist_rep, ["rep_id", "day"], "left")
-         .join(hist_acc, ["account_id", "day"], "left"))
+    reports = call_reports(activities)
+    # prospects have no account: they stay out of the joins on it, where they would share one key
+    customers = (calls.filter(F.col("account_id").isNotNull()).join(acc, "account_id", "left")
+                 .join(_known_before(reports, calls, "account_id", "acc"), ["account_id", "day"], "left"))
+    f = (customers.unionByName(calls.filter(F.col("account_id").isNull()), allowMissingColumns=True)
+         .join(_known_before(reports, calls, "rep_id", "rep"), ["rep_id", "day"], "left"))
     return f.select(
         "activity_id", "occurred_at", "label",
         F.hour("_local").cast("double").alias("hour"),
@@ -269,27 +289,27 @@ def lead_features(leads, accounts, invoices, activities, days: int = 60) -> Data
     """Valid leads with an email, point-in-time features and the conversion label."""
     v = lead_ingest(leads).filter(F.col("email").isNotNull())
     ae = account_emails(accounts)
-    # purchases per email and day, then history strictly before each lead's day
+    # purchases per email and day, with totals up to and including the day
     pe = (ae.join(customer_purchases(invoices).select("account_id", "issued_at"), "account_id")
           .select("email", "issued_at", F.to_date("issued_at").alias("day")))
     daily = pe.groupBy("email", "day").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    hist = daily.select("email", "day", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("prior_buys"),
-                        F.max("day").over(w).alias("last_buy"))
+    w = Window.partitionBy("email").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    hist = daily.select("email", "day", F.sum("_n").over(w).alias("prior_buys"), F.col("day").alias("last_buy"))
     # earlier submissions of the same email
     sw = Window.partitionBy("email").orderBy("received_at", "lead_uid")
     lv = (v.withColumn("day", F.to_date("received_at"))
           .withColumn("prior_leads", F.row_number().over(sw) - 1))
-    # purchase history as of the lead's day: the latest daily history row at
-    # or before it, carried forward in one time-ordered stream per email
-    hist_rows = hist.select("email", "day", F.lit(0).alias("_k"), F.lit(None).cast("string").alias("lead_uid"),
+    # purchase history as of the lead's day: the totals of the latest purchase
+    # day before it, carried forward in one time-ordered stream per email in
+    # which a day's leads come ahead of its purchases
+    hist_rows = hist.select("email", "day", F.lit(1).alias("_k"), F.lit(None).cast("string").alias("lead_uid"),
                             F.struct("prior_buys", "last_buy").alias("_hs"))
-    lead_rows = lv.select("email", "day", F.lit(1).alias("_k"), "lead_uid",
+    lead_rows = lv.select("email", "day", F.lit(0).alias("_k"), "lead_uid",
                           F.lit(None).cast("struct<prior_buys:bigint,last_buy:date>").alias("_hs"))
     cw = Window.partitionBy("email").orderBy("day", "_k").rowsBetween(Window.unboundedPreceding, 0)
     h = (hist_rows.unionByName(lead_rows)
          .withColumn("_h", F.last("_hs", ignorenulls=True).over(cw))
-         .filter(F.col("_k") == 1).select("lead_uid", "_h"))
+         .filter(F.col("_k") == 0).select("lead_uid", "_h"))
     known = (ae.join(accounts.select("account_id", "created_at"), "account_id")
              .groupBy("email").agg(F.min("created_at").alias("_acct_since")))
     conv = (next_event_within(lv.select("lead_uid", "email", "received_at"), pe.select("email", "issued_at"),

@@ -136,9 +136,14 @@ def export_call_lists(spark: SparkSession, base: str, out_root: str,
     return write_version(df.repartition("rep_id"), root, partition_by=["rep_id"])
 
 
+CALL_LIST = "rep_id bigint, account_id bigint, reason string, priority int, legal_name string, phone string"
+
+
 def rep_call_list_export_job(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return rep_call_list(t.accounts, t.invoices, t.invoice_lines, t.activities)
+    """Export the lists, one folder per rep, and return their rows as written."""
+    written = export_call_lists(spark, base, fresh_root(spark, "rep_call_lists"))
+    return (spark.read.schema(CALL_LIST).parquet(written)
+            .select("rep_id", "account_id", "reason", "priority", "legal_name", "phone"))
 
 
 def _call_list_sql() -> str:

@@ -142,3 +142,9 @@ SQL_CHECKED.update({
 SQL_CHECKED.update({
     "status_migration": (cu.status_migration_job, cu.STATUS_MIGRATION_SQL),
 })
+
+from repdesk.plans import credit_notes as cn
+
+SQL_CHECKED.update({
+    "credit_note_reconciliation": (cn.credit_note_reconciliation_job, cn.CREDIT_NOTE_RECONCILIATION_SQL),
+})

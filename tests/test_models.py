@@ -77,3 +77,28 @@ def test_recommendations_shape(spark, t):
     per = r.groupBy("account_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"))
     assert per.filter((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
     assert r.filter(F.col("product_id") == 100000).count() == 0
+
+
+def test_corrections_count_from_the_day_they_are_logged(spark, t):
+    """Made-up calls of one rep: the first is corrected to a reached contact after the second call."""
+    rows = [(1, "2026-01-01 10:00:00", "2026-01-01 10:05:00", "no_answer"), (1, "2026-01-01 10:00:00", "2026-01-05 09:00:00", "interested"),
+            (2, "2026-01-03 10:00:00", "2026-01-03 10:05:00", "no_answer"), (3, "2026-01-07 10:00:00", "2026-01-07 10:05:00", "no_answer")]
+    acts = spark.createDataFrame(rows, "activity_id long, at string, logged string, outcome string").select(
+        "activity_id", F.lit(1).cast("long").alias("rep_id"), F.lit(7).cast("long").alias("account_id"), F.lit("call").alias("channel"),
+        F.to_timestamp("at").alias("occurred_at"), F.to_timestamp("logged").alias("logged_at"), "outcome")
+    f = {r["activity_id"]: r for r in models.call_features(acts, t.accounts, t.reps, t.branches).collect()}
+    assert [(f[i]["acc_n"], f[i]["acc_rate"], f[i]["acc_gap"]) for i in (1, 2, 3)] == [(0, 1 / 2, 9999), (1, 1 / 3, 2), (2, 2 / 4, 4)]
+    assert f[3]["rep_rate"] == 2 / 4 and f[1]["label"] == 1
+
+
+def test_lead_history_includes_last_purchase_day(spark, t):
+    """A made-up lead five days after its account's only purchase, and one on the day of the purchase."""
+    leads = spark.createDataFrame([("a", "2026-02-06 10:00:00"), ("b", "2026-02-01 10:00:00")], "lead_uid string, at string").select(
+        "lead_uid", F.to_timestamp("at").alias("received_at"), F.lit("web").alias("source"), F.lit(None).cast("string").alias("campaign_code"),
+        F.lit('{"email": "someone@example.com"}').alias("payload"))
+    accounts = t.accounts.limit(1).withColumn("account_id", F.lit(9).cast("long")).withColumn("email", F.lit("someone@example.com"))
+    bought = (t.invoices.filter("status = 'issued' AND doc_type = 'FAC'").limit(1).withColumn("account_id", F.lit(9).cast("long"))
+              .withColumn("issued_at", F.to_timestamp(F.lit("2026-02-01 09:00:00"))))
+    f = {r["lead_uid"]: r for r in models.lead_features(leads, accounts, bought, t.activities).collect()}
+    assert (f["a"]["prior_buys"], f["a"]["buy_gap"]) == (1, 5)
+    assert (f["b"]["prior_buys"], f["b"]["buy_gap"]) == (0, 9999)
