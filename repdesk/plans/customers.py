@@ -507,8 +507,12 @@ def cross_sell_categories(accounts, invoices, lines, products, as_of: dt.datetim
               .select("account_id", "category").distinct())
     seg = accounts.filter(F.col("segment").isNotNull() & (F.col("account_id") != WALK_IN_ACCOUNT)) \
         .select("account_id", "segment")
-    pen = (bought.join(seg, "account_id").groupBy("segment", "category")
-           .agg(F.count(F.lit(1)).alias("penetration")))
+    counts = (bought.join(seg, "account_id").groupBy("segment", "category")
+              .agg(F.count(F.lit(1)).alias("penetration")))
+    # a few segments by the catalog's categories: also those that nobody in a segment bought
+    pen = (seg.select("segment").distinct().crossJoin(cats.select("category").distinct())
+           .join(counts, ["segment", "category"], "left")
+           .withColumn("penetration", F.coalesce("penetration", F.lit(0).cast("bigint"))))
     seg_rank = (pen.groupBy("segment").agg(F.array_sort(F.collect_list(
         F.struct((-F.col("penetration")).alias("neg"), "category", "penetration"))).alias("ranked")))
     active = (customer_purchases(invoices)
@@ -534,7 +538,10 @@ WITH b AS (SELECT DISTINCT s.account_id, p.category FROM ({SALES_LINES_SQL}) s J
            WHERE s.doc_type IN ('FAC', 'BOL') AND s.account_id IS NOT NULL AND s.account_id <> 1
              AND s.issued_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND s.qty > 0 AND s.product_id <> 100000),
 seg AS (SELECT account_id, segment FROM accounts WHERE segment IS NOT NULL AND account_id <> 1),
-pen AS (SELECT seg.segment, b.category, count(*) AS penetration FROM b JOIN seg USING (account_id) GROUP BY ALL),
+n AS (SELECT seg.segment, b.category, count(*) AS penetration FROM b JOIN seg USING (account_id) GROUP BY ALL),
+pen AS (SELECT s.segment, k.category, coalesce(n.penetration, 0) AS penetration
+        FROM (SELECT DISTINCT segment FROM seg) s CROSS JOIN (SELECT DISTINCT category FROM products WHERE product_id <> 100000) k
+        LEFT JOIN n ON n.segment = s.segment AND n.category = k.category),
 act AS (SELECT DISTINCT x.account_id, seg.segment FROM ({PURCHASES_SQL}) x JOIN seg USING (account_id)
         WHERE x.issued_at >= TIMESTAMPTZ '2026-04-02 00:00:00+00' AND x.issued_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
 c AS (SELECT act.account_id, pen.category, pen.penetration FROM act JOIN pen USING (segment)
