@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repdesk.operators.joins import join_values
 from repdesk.session import checkpoint_dir, materialize
 
 CHECKPOINT_EVERY = 4
@@ -85,10 +86,11 @@ def linked_components(links: DataFrame) -> DataFrame:
         ways = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
         least = ways.groupBy("u").agg(F.min("v").alias("m"))
-        large = (ways.filter("v > u").join(least, "u")
-                 .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
+        # a node may be linked with much of the graph
+        large = materialize(join_values(e.select(F.col("lo").alias("u"), F.col("hi").alias("v")), least, "u")
+                            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct(), "links")
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = (large.join(least, "hi").filter("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        small = (join_values(large, least, "hi").filter("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
                  .unionByName(least.select("hi", F.col("m").alias("lo"))).distinct())
         e = materialize(small, "links")
         roots = e.select(F.col("lo").alias("hi")).distinct()

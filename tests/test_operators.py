@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from repdesk.operators import joins
 from repdesk.operators.graph import connected_components, resolve_chains
 from repdesk.operators.ranking import lower_median, positions_in_groups
 from repdesk.operators.sessions import gap_sessions
@@ -201,3 +203,19 @@ def test_bounded_broadcast_falls_back(spark, capsys):
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == hinted
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_values_with_hot_and_null_keys(spark, how):
+    """One key with a third of the rows, many rare ones, some without a value, and nulls."""
+    keys = [7] * 1500 + list(range(100, 3000)) + [None] * 5
+    rows = spark.createDataFrame(list(enumerate(keys)), "i int, k int")
+    values = spark.createDataFrame([(k, f"v{k}") for k in (7, *range(100, 3000, 2))], "k int, v string")
+    found = {(r.i, r.k, r.v) for r in joins.join_values(rows, values, "k", how).collect()}
+    held = {k for k in keys if k == 7 or k and k % 2 == 0}
+    assert found == {(i, k, f"v{k}" if k in held else None) for i, k in enumerate(keys) if how == "left" or k in held}
+
+
+def test_join_values_of_empty_tables(spark):
+    none = spark.createDataFrame([], "k int, v string")
+    assert joins.join_values(none.select("k"), none, "k").isEmpty()
