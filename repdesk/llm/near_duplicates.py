@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from repdesk.llm.tables import read_text_table, unused_name
 from repdesk.llm.words import Words, mix, words_of
 from repdesk.operators.graph import linked_components
+from repdesk.operators.joins import join_values
 from repdesk.session import materialize
 
 BANDS, ROWS = 26, 5                 # a pair at 0.85 shares no band with a chance of 3e-7, at 0.8 of 3e-5
@@ -250,7 +251,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80,
                                                  ["component", "blocks", "class", "shingles"])
 
     whole = (docs.withColumnRenamed("doc_id", "class")
-             .join(groups.join(blocks, "component").withColumnRenamed("node", "class"), "class")
+             .join(join_values(groups, blocks, "component").withColumnRenamed("node", "class"), "class")
              .select("component", "blocks", "class", "text")
              .mapInArrow(sets, "component long, blocks long, class long, shingles binary"))
     links = (_in_blocks(whole, "component", "class", "blocks").select("unit", "class", "shingles")
