@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table, unused_name
 from repdesk.llm.words import Words, mix, words_of
+from repdesk.operators.joins import join_values
 from repdesk.session import materialize
 
 LEADING, PARTS = 2, 4       # leading words that choose a node; parts of the rest, one of which may vary
@@ -81,13 +82,13 @@ def repeated_lines(documents: DataFrame, min_docs: int = 10) -> DataFrame:
     lines = materialize(docs.mapInArrow(_lines, "doc_id long, line int, nodes array<long>"), "lines")
     nodes = lines.select("doc_id", "line", F.explode("nodes").alias("node"))
     often = (nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter((F.col("n") >= min_docs) & (F.col("first") < F.col("last"))).select("node"))
+             .filter((F.col("n") >= min_docs) & (F.col("first") < F.col("last"))).select("node", "n"))
     # a template may recur within one document, so the few that are left are counted by document
-    spread = (nodes.join(often, "node").groupBy("node", "doc_id").agg(F.collect_set("line").alias("lines")))
+    spread = join_values(nodes, materialize(often, "frequent"), "node", size="n").groupBy("node", "doc_id").agg(F.collect_set("line").alias("lines"))
     spread = materialize(spread, "templates")
     first = (spread.groupBy("node").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-             .filter(F.col("docs") >= min_docs).select("node", "first"))
-    return (spread.join(first, "node").filter("doc_id <> first").select("doc_id", F.explode("lines").alias("line"))
+             .filter(F.col("docs") >= min_docs))
+    return (join_values(spread, first, "node", size="docs").filter("doc_id <> first").select("doc_id", F.explode("lines").alias("line"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
