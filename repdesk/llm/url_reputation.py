@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table
+from repdesk.operators.joins import join_values
 
 #: (verdict, host and path): a rule holds for its host, all subdomains, and paths that start like its own.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -112,7 +113,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     labelled = outcomes.select("page_id", "bad").filter("bad IS NOT NULL").join(parts.select("page_id", "host"), "page_id")
     reputation = host_reputation(parts, labelled).select("host", "bad_bound")
-    judged = parts.join(reputation, "host").withColumn("fits", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = join_values(parts, reputation, "host").withColumn("fits", matching_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("bad_bound") > BLOCK_ABOVE, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", own).alias("verdict"), "bad_bound")
 
