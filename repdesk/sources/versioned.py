@@ -13,9 +13,14 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Table from its base (None if there is none yet) and the changes since.
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+COMPACT_EVERY = 16
+
 _VERSION = re.compile(r"^version=(\d+)(?:_[0-9a-f]+)?$")
 
 
@@ -81,14 +86,42 @@ def write_version(df: DataFrame, root: str, number: int | None = None,
     return target
 
 
-def read_before(spark: SparkSession, root: str, number: int,
-                schema: str | None = None) -> DataFrame | None:
-    """The highest complete version numbered below ``number``."""
-    v = {k: p for k, p in complete_versions(spark, root).items() if k < number}
-    if not v:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(v[max(v)])
+def _merge_in(spark: SparkSession, root: str, merge: Merge, state: str, change: str | None, before: int | None) -> DataFrame | None:
+    def numbered(part: str) -> dict[int, str]:
+        found = complete_versions(spark, os.path.join(root, part))
+        return {n: p for n, p in found.items() if before is None or n < before}
+
+    bases = numbered("base")
+    start = max(bases, default=-1)
+    base = spark.read.schema(state).parquet(bases[start]) if bases else None
+    parts = [p for n, p in sorted(numbered("changes").items()) if n > start]
+    return merge(base, spark.read.schema(change or state).parquet(*parts)) if parts else base
+
+
+def read_merged(spark: SparkSession, root: str, merge: Merge, state: str, change: str | None = None,
+                before: int | None = None) -> DataFrame:
+    """A table kept by :func:`write_changes`: its newest base, merged with the changes since.
+
+    ``before`` leaves out that batch and later ones. Empty if nothing is written.
+    """
+    found = _merge_in(spark, root, merge, state, change, before)
+    return spark.createDataFrame([], state) if found is None else found
+
+
+def write_changes(df: DataFrame, root: str, number: int, merge: Merge, state: str, change: str | None = None,
+                  compact_every: int = COMPACT_EVERY) -> None:
+    """Add batch ``number`` to a table without rewriting it.
+
+    Only the batch's own rows are written; readers merge them into the base.
+    After ``compact_every`` batches the merged table becomes the next base, so
+    readers never open more than that many parts. A replayed batch changes
+    nothing. ``state`` is the table's schema and ``change`` that of the
+    batches, if it differs.
+    """
+    spark, base = df.sparkSession, os.path.join(root, "base")
+    write_version(df, os.path.join(root, "changes"), number)
+    if number - latest_version(spark, base) >= compact_every:
+        write_version(read_merged(spark, root, merge, state, change, number + 1), base, number)
 
 
 def append_part(df: DataFrame, root: str, number: int) -> str:

@@ -12,7 +12,7 @@ import pytest
 from oracle import assert_same, duck
 from repdesk.plans import master
 from repdesk.sources.tables import Tables
-from repdesk.sources.versioned import complete_versions, write_version
+from repdesk.sources.versioned import complete_versions, read_merged, read_parts, write_changes, write_version
 from repdesk.streaming import incremental, jobs
 
 PARTS = 6
@@ -72,9 +72,9 @@ def test_hourly_sales_restart(spark, feeds):
     jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
     release(PARTS)
     jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
-    n = len(complete_versions(spark, root))
+    n = len(complete_versions(spark, os.path.join(root, "changes")))
     jobs.stream_hourly_sales(spark, live, lines, root, files_per_trigger=1)
-    assert len(complete_versions(spark, root)) == n >= PARTS
+    assert len(complete_versions(spark, os.path.join(root, "changes"))) == n >= PARTS
     assert_same(jobs.hourly_sales_result(spark, root), duck(src), jobs.STREAM_HOURLY_SALES_SQL)
     # the feed delivers its newest part a second time: nothing is counted twice
     again = os.path.join(live, "invoices-9999.parquet")
@@ -103,7 +103,7 @@ def test_account_upsert_out_of_order(spark, feeds):
     jobs.stream_account_upsert(spark, live, accounts, root, files_per_trigger=1)
     release(PARTS)
     jobs.stream_account_upsert(spark, live, accounts, root, files_per_trigger=1)
-    assert_same(jobs.current_customer_table(spark, root, accounts), duck(src), master.ACCOUNT_CDC_MERGE_SQL)
+    assert_same(jobs.current_customer_table(spark, root), duck(src), master.ACCOUNT_CDC_MERGE_SQL)
 
 
 def test_sale_outcome_match_two_streams(spark, feeds):
@@ -123,8 +123,7 @@ def test_lead_intake_state_survives_restart(spark, feeds):
     jobs.stream_lead_intake(spark, live, root, files_per_trigger=1)
     release(PARTS)
     jobs.stream_lead_intake(spark, live, root, files_per_trigger=1)
-    from repdesk.sources.versioned import read_latest, read_parts
-    people = read_latest(spark, os.path.join(root, "people"), jobs.PERSON_STATE)
+    people = jobs.people_table(spark, root)
     assert_same(people, duck(src), jobs.STREAM_LEAD_INTAKE_SQL)
     outbox = read_parts(spark, os.path.join(root, "new_people"), jobs.PERSON_STATE)
     assert outbox.select("email").distinct().count() == outbox.count() == people.count()
@@ -137,8 +136,7 @@ def test_activity_ingest_restart(spark, feeds):
     jobs.activity_stream_ingest(spark, live, root, files_per_trigger=1)
     release(PARTS)
     jobs.activity_stream_ingest(spark, live, root, files_per_trigger=1)
-    from repdesk.sources.versioned import read_latest
-    assert_same(read_latest(spark, root, jobs.ACTIVITY_STATE), duck(src), jobs.ACTIVITY_STREAM_INGEST_SQL)
+    assert_same(jobs.activity_table(spark, root), duck(src), jobs.ACTIVITY_STREAM_INGEST_SQL)
 
 
 def test_incremental_monthly_resume(spark, data_root):
@@ -159,3 +157,23 @@ def test_version_replay_is_skipped(spark):
     p2 = write_version(spark.range(5), root, 1)
     assert p1 == p2 and len(complete_versions(spark, root)) == 1
     assert spark.read.parquet(p1).count() == 3
+
+
+def test_changes_are_appended_and_compacted(spark):
+    """Each batch writes its own rows only; every third one also a base, and a replay nothing."""
+    root, state = tempfile.mkdtemp(prefix="merged-"), "window_start timestamp, documents bigint, net decimal(38,9)"
+
+    def add(k, documents):
+        one = spark.sql(f"SELECT timestamp'2026-01-01' + make_interval(0, 0, 0, 0, {k % 2}) AS window_start, {documents}L AS documents, CAST(1 AS decimal(38,9)) AS net")
+        write_changes(one, root, k, jobs.merge_hours, state, compact_every=3)
+
+    for k in range(1, 8):
+        add(k, k)
+    add(7, 1000)
+    table = read_merged(spark, root, jobs.merge_hours, state)
+    assert sorted(r.documents for r in table.collect()) == [2 + 4 + 6, 1 + 3 + 5 + 7]
+    assert set(complete_versions(spark, os.path.join(root, "base"))) == {3, 6}
+    parts = complete_versions(spark, os.path.join(root, "changes"))
+    assert [spark.read.parquet(parts[k]).count() for k in sorted(parts)] == [1] * 7
+    before = read_merged(spark, root, jobs.merge_hours, state, before=3)
+    assert sorted(r.documents for r in before.collect()) == [1, 2]
