@@ -148,3 +148,9 @@ from repdesk.plans import credit_notes as cn
 SQL_CHECKED.update({
     "credit_note_reconciliation": (cn.credit_note_reconciliation_job, cn.CREDIT_NOTE_RECONCILIATION_SQL),
 })
+
+from repdesk.plans import consent as co
+
+SQL_CHECKED.update({
+    "lead_consent_erasure": (co.lead_consent_erasure_job, co.LEAD_CONSENT_ERASURE_SQL),
+})

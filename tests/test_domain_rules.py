@@ -161,3 +161,16 @@ def test_lead_payload_odd_values(spark):
         "u4": (None, None, None, "bad_json"),
         "u5": (None, None, None, "bad_json"),
     }
+
+
+def test_notes_about_erased_leads_go(spark, data_root):
+    """Only notes of erased leads are gone; every activity row is still there."""
+    from repdesk.plans import consent
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    erased = consent.refused_leads(t.leads)
+    after = consent.without_notes(t.activities, erased)
+    gone = {r.lead_uid for r in erased.filter("erased").select("lead_uid").collect()}
+    want = [(r.activity_id, None if r.lead_uid in gone else r.notes) for r in t.activities.select("activity_id", "lead_uid", "notes").collect()]
+    key = lambda x: (x[0], x[1] or "")
+    assert sorted(((r.activity_id, r.notes) for r in after.collect()), key=key) == sorted(want, key=key)
+    assert gone and erased.filter("NOT erased").count() > 0
