@@ -3,12 +3,12 @@ confidence, lift) and frequent category sets."""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repdesk.plans.branch_sales import SALES_LINES_SQL
 from repdesk.plans.common import DELIVERY_PRODUCT, SALE_TYPES, dim, sales_lines
+from repdesk.session import materialize
 from repdesk.sources.tables import Tables
 
 
@@ -70,26 +70,26 @@ FROM p, n, c ca, c cb WHERE ca.product_id = p.product_a AND cb.product_id = p.pr
 
 
 def frequent_category_sets(invoices, lines, products, min_support: float = 0.01) -> DataFrame:
-    """Category sets on at least ``min_support`` of non-empty baskets (FP-growth).
+    """Category sets on at least ``min_support`` of non-empty baskets.
 
-    FP-growth runs with a slightly lower threshold and the result is then
-    filtered exactly (100 * baskets >= N for 1%), so floating-point rounding
-    of the support threshold can never drop or add a set.
+    Baskets with equal categories are counted first. The catalog has ten
+    categories, so at most 1,023 rows are left, and each is then expanded to
+    its subsets.
     """
     cats = dim(products.filter(F.col("product_id") != DELIVERY_PRODUCT)
                .select("product_id", "category"), "products")
     s = sales_lines(invoices, lines, F.col("doc_type").isin(*SALE_TYPES))
-    baskets = (s.filter(F.col("qty") > 0).join(cats, "product_id")
-               .groupBy("invoice_id").agg(F.array_sort(F.collect_set("category")).alias("items")))
-    n = baskets.count()  # FP-growth persists its own input while it fits
-    model = FPGrowth(itemsCol="items", minSupport=min_support * 0.99, minConfidence=1.0).fit(baskets)
-    f = model.freqItemsets
-    scale = 10 ** 6
-    keep = F.col("freq") * F.lit(scale) >= F.lit(int(round(min_support * scale))) * F.lit(n)
-    return (f.filter(keep).select(F.array_sort("items").alias("categories"),
-                                  F.size("items").cast("int").alias("size"),
-                                  F.col("freq").alias("baskets"),
-                                  (F.col("freq") / F.lit(float(n))).alias("support")))
+    equal = materialize(s.filter(F.col("qty") > 0).join(cats, "product_id")
+                        .groupBy("invoice_id").agg(F.array_sort(F.collect_set("category")).alias("items"))
+                        .groupBy("items").agg(F.count(F.lit(1)).alias("n")), "category-sets")
+    total = equal.agg(F.sum("n")).first()[0] or 0
+    subsets = F.expr("aggregate(items, array(cast(array() AS array<string>)), (found, x) -> concat(found, transform(found, s -> array_append(s, x))))")
+    f = (equal.select("n", F.explode(subsets).alias("categories")).filter(F.size("categories") > 0)
+         .groupBy("categories").agg(F.sum("n").alias("baskets")))
+    scale = 10 ** 6     # whole numbers, so that rounding can't drop or add a set
+    return (f.filter(F.col("baskets") * scale >= F.lit(int(round(min_support * scale))) * F.lit(total))
+            .select("categories", F.size("categories").cast("int").alias("size"), "baskets",
+                    (F.col("baskets") / F.lit(float(total or 1))).alias("support")))
 
 
 def frequent_category_sets_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,15 @@ RAW_TABLES = ["branches", "reps", "products", "price_changes", "quotas", "accoun
               "account_updates", "leads", "activities", "invoices", "invoice_lines"]
 
 
+LONG_TEXT = 64      # characters, the length of a hash
+
+
+def short_texts(df: DataFrame) -> DataFrame:
+    """The table with a 256-bit hash in place of each long text, which is as distinct and cheaper to shuffle."""
+    return df.select(*[F.when(F.length(c) > LONG_TEXT, F.sha2(c, 256)).otherwise(F.col(c)).alias(c) if kind == "string" else c
+                       for c, kind in df.dtypes])
+
+
 def table_quality(name: str, df: DataFrame) -> DataFrame:
     """rows, nulls, distinct non-null values and repeated rows for every column.
 
@@ -28,10 +37,11 @@ def table_quality(name: str, df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("nn"))
         for i, c in enumerate(cols)])).alias("_s")).select("rows", "_s.*")
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
-    distinct = (df.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
+    short = short_texts(df)
+    distinct = (short.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
                 .filter(F.col("value").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    distinct_rows = short.distinct().agg(F.count(F.lit(1)).alias("_d"))
     out = rows_nn.join(distinct, "column_name", "left")
     d = distinct_rows.first()["_d"]
     return out.select(F.lit(name).alias("table_name"), "column_name", "rows",
