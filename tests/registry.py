@@ -154,3 +154,9 @@ from repdesk.plans import consent as co
 SQL_CHECKED.update({
     "lead_consent_erasure": (co.lead_consent_erasure_job, co.LEAD_CONSENT_ERASURE_SQL),
 })
+
+from repdesk.plans import merging as me
+
+SQL_CHECKED.update({
+    "customer_merge": (me.customer_merge_job, me.CUSTOMER_MERGE_SQL),
+})

@@ -174,3 +174,13 @@ def test_notes_about_erased_leads_go(spark, data_root):
     key = lambda x: (x[0], x[1] or "")
     assert sorted(((r.activity_id, r.notes) for r in after.collect()), key=key) == sorted(want, key=key)
     assert gone and erased.filter("NOT erased").count() > 0
+
+
+def test_documents_move_to_the_merged_customer(spark):
+    """Documents keep their rows and take the customer's id; one without an account has none."""
+    from repdesk.plans import merging
+    accounts = spark.createDataFrame([(1, "1-9"), (2, "1-9"), (3, "12.3-k"), (4, " 123K"), (5, "--")], "account_id bigint, tax_id string")
+    found = merging.customer_map(accounts)
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (4, 3), (5, 5)}
+    docs = spark.createDataFrame([(10, 4), (11, 3), (12, None), (13, 99)], "invoice_id bigint, account_id bigint")
+    assert sorted(map(tuple, merging.by_customer(docs, found).collect())) == [(10, 3), (11, 3), (12, None), (13, None)]
