@@ -1,13 +1,14 @@
 """Business rules on small hand-built rows, including odd ones."""
 
 import datetime as dt
+import json
 import math
 import os
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from repdesk.plans import activities, approx, baskets, documents, master
+from repdesk.plans import activities, approx, baskets, documents, fuzzy, master
 from repdesk.sources.tables import SCHEMAS, Tables
 
 
@@ -184,3 +185,32 @@ def test_documents_move_to_the_merged_customer(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (4, 3), (5, 5)}
     docs = spark.createDataFrame([(10, 4), (11, 3), (12, None), (13, 99)], "invoice_id bigint, account_id bigint")
     assert sorted(map(tuple, merging.by_customer(docs, found).collect())) == [(10, 3), (11, 3), (12, None), (13, None)]
+
+
+def test_fuzzy_match_keeps_common_names(spark):
+    """A name held by 80 accounts still matches all of them; equal emails and other names don't. Made-up people."""
+    def lead(uid, name, email, phone):
+        return uid, dt.datetime(2026, 1, 1), "web", None, json.dumps({"name": name, "email": email, "phone": phone})
+
+    leads = spark.createDataFrame([lead("a", "PÉREZ Ana", "ana@x.example", "+56 9 1234 5678"), lead("b", "Otra Persona", "b@x.example", None)],
+                                  "lead_uid string, received_at timestamp, source string, campaign_code string, payload string")
+    people = [(k, "Ana Perez", None, None) for k in range(10, 90)] + [
+        (1, "Ana Peres", None, "912345678"), (2, "Ana Perez", "ANA@x.example", None), (3, "Quite Different", None, "912345678")]
+    accounts = spark.createDataFrame(people, "account_id bigint, legal_name string, email string, phone string")
+    found = {r.account_id: r for r in fuzzy.account_fuzzy_match(leads, accounts).collect()}
+    assert set(found) == {1, *range(10, 90)}
+    assert found[1].same_phone and math.isclose(found[1].name_similarity, 8 / 9)
+
+
+def test_top_products_are_the_most_sold(spark, data_root):
+    from repdesk.plans.common import SALE_TYPES
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    month = {r.invoice_id: r.issued_at.date().replace(day=1) for r in t.invoices.filter("status = 'issued'").collect() if r.doc_type in SALE_TYPES}
+    sold = {}
+    for i, _, p in {(r.invoice_id, r.line_no, r.product_id) for r in t.invoice_lines.collect()}:
+        if i in month and p is not None:
+            sold[month[i], p] = sold.get((month[i], p), 0) + 1
+    want = set()
+    for m in {m for m, _ in sold}:
+        want |= {(m, p, n) for n, p in sorted(((n, p) for (x, p), n in sold.items() if x == m), key=lambda c: (-c[0], c[1]))[:20]}
+    assert {tuple(r) for r in approx.approx_top_products(t.invoices, t.invoice_lines).collect()} == want
