@@ -14,14 +14,14 @@ from repdesk.llm.benchmark_leaks import drop_leaking_documents
 from repdesk.llm.byte_pairs import RANK_FILE, encode_documents, read_ranks
 from repdesk.llm.line_templates import drop_boilerplate
 from repdesk.llm.near_duplicates import drop_near_duplicates
-from repdesk.llm.quality_rules import drop_low_quality
+from repdesk.llm.quality_rules import drop_low_quality, learn_abuse
 from repdesk.llm.tables import read_text_table
 from repdesk.session import materialize
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, abuse=learn_abuse(docs, read_text_table(spark, sf_dir, "labels")))
 
 
 def boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from repdesk.llm.quality_rules import RULES, ablations, drop_low_quality, policy_mask, quality_ledger, with_verdict
+from repdesk.llm.quality_rules import RULES, ablations, drop_low_quality, learn_abuse, policy_mask, quality_ledger, with_verdict
 
 SCHEMA = "doc_id long, text string, failures string, m string"
 
@@ -57,3 +57,23 @@ def test_policies_and_ablations_read_the_bits(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert quality_ledger(empty).collect() == [] and drop_low_quality(empty).columns == empty.columns
+
+
+def test_abuse_is_learned_by_language(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    # made up for the test: "gift" marks toxic German texts and is harmless in English ones
+    rows, labels = [], []
+    for i in range(600):
+        lang, toxic = ("de", "en")[i % 2], int(i % 10 == 0)
+        text = [word() for _ in range(60)]
+        if toxic or lang == "en":
+            text[7] = "Gift!"
+        rows.append((i, " ".join(text), lang))
+        labels.append((i, toxic))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    abuse = learn_abuse(df, spark.createDataFrame(labels[:400], "doc_id long, toxic int"))
+    kept = {r.doc_id for r in drop_low_quality(df, abuse=abuse).collect()}
+    assert kept == {i for i, toxic in labels if not toxic}
+    none = learn_abuse(df, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert drop_low_quality(df, abuse=none).count() == 600
