@@ -7,6 +7,10 @@ and documents.  Where windows line up, each value of the question must stand
 for one value in the document throughout (slot consistency), so a question
 about 3 trains and Ann is found as one about 7 trains and Tom, but not in a
 text that merely has numbers in the same places.
+
+A capitalised word that opens a sentence may be a name or not, so windows are
+joined in both readings.  Windows of plain words find verbatim copies, however
+many numbers and names they have and whatever became of their capitals.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +56,24 @@ def known(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def template_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> tuple[Words, np.ndarray]:
-    """The texts' template words, and for each placeholder the value that it stands for (else 0)."""
+def _split(data: np.ndarray, offsets: np.ndarray, first: int) -> tuple[Words, np.ndarray]:
+    """Words of letters and digits, and where in ``data`` their bytes were."""
     kept = _TEXT[data]
     at = np.flatnonzero(kept)
-    w = split_words(data[at], np.append(0, np.cumsum(kept))[offsets], first)
+    return split_words(data[at], np.append(0, np.cumsum(kept))[offsets], first), at
+
+
+def word_forms(data: np.ndarray, offsets: np.ndarray, lower: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Three readings of the texts' words, each with the values that its placeholders stand for (else 0).
+
+    Templates in which words that open a sentence are no names, templates in
+    which capitalised ones are, and the plain words. ``lower`` has the words
+    of the same texts in lower case.
+    """
+    none = np.zeros(len(lower.hash), np.uint64)
+    w, at = _split(data, offsets, lower.first)
     if not len(w.hash):
-        return w, w.hash
+        return [(lower.hash, none)] * 3
     start, end = at[w.start], at[w.end - 1] + 1
     opens = np.ones(len(start), bool)
     ends = np.append(0, np.cumsum(_ENDS[data]))
@@ -65,38 +81,48 @@ def template_words(data: np.ndarray, offsets: np.ndarray, first: int = 0) -> tup
     initial = w.data[w.start]
     second = w.data[np.minimum(w.start + 1, w.end - 1)]
     number = _DIGIT[initial]
-    name = _UPPER[initial] & ~_UPPER[second] & ~opens
+    capital = _UPPER[initial] & ~_UPPER[second]
     unit = np.zeros(len(start), bool)
     unit[1:] = number[:-1] & (w.row[1:] == w.row[:-1]) & known(w.hash[1:], _UNIT_HASHES)
-    word = np.select([number, unit, name], [_NUMBER, _MEASURE, _NAME], w.hash)
-    return replace(w, hash=word), np.where(number | unit | name, w.hash, np.uint64(0))
+    forms = [(np.select([number, unit, name], [_NUMBER, _MEASURE, _NAME], lower.hash), np.where(number | unit | name, lower.hash, np.uint64(0)))
+             for name in (capital & ~opens, capital)]
+    return [*forms, (lower.hash, none)]
 
 
-def _windows(only: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _windows(only: np.ndarray | None, short: list[int] | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Windows of items if ``short`` is None, else those of documents, also of the lengths ``short``."""
     def run(batches):
         for batch in batches:
             offsets, data = text_buffers(batch.column(1))
+            low_offsets, low_data = text_buffers(pc.utf8_lower(batch.column(1).fill_null("")))
             for a, b in chunks(offsets):
-                w, values = template_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], a)
-                at, key = w.windows(WINDOW)
-                if only is not None:
-                    at, key = at[known(key, only)], key[known(key, only)]
-                slots = values[at[:, None] + np.arange(WINDOW)] if len(at) else np.zeros((0, WINDOW), np.uint64)
-                plain = (slots == 0).sum(1) * 2 >= WINDOW
-                at, key, slots = at[plain], key[plain], slots[plain]
-                counts = w.per_row()
-                place = at - np.searchsorted(w.row, w.row[at])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a).take(pa.array(w.row[at])), pa.array(counts[w.row[at]], pa.int32()), pa.array(place, pa.int32()),
-                    pa.array(key.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
-                    ["id", "n_words", "place", "key", "slots"])
+                lower, _ = _split(low_data[low_offsets[a]:low_offsets[b]], low_offsets[a:b + 1] - low_offsets[a], a)
+                counts = lower.per_row()
+                found, seen = [], None
+                for form, (words, values) in enumerate(word_forms(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], lower)):
+                    at, key = replace(lower, hash=words).windows(WINDOW)
+                    fits = np.ones(len(at), bool) if only is None else known(key, only)
+                    if seen is None:
+                        seen = key
+                    elif short is not None:     # a document needs no window twice, as items have theirs in every form
+                        fits &= key != seen
+                    at, key = at[fits], key[fits]
+                    slots = values[at[:, None] + np.arange(WINDOW)] if len(at) else np.zeros((0, WINDOW), np.uint64)
+                    plain = (slots == 0).sum(1) * 2 >= WINDOW
+                    found.append((form, at[plain], key[plain], slots[plain]))
+                for form, at, key, slots in found:
+                    place = at - np.searchsorted(lower.row, lower.row[at])
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).slice(a, b - a).take(pa.array(lower.row[at])), pa.array(counts[lower.row[at]], pa.int32()), pa.array(place, pa.int32()),
+                        pa.array(np.full(len(at), form), pa.int32()), pa.array(key.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32)), pa.array(slots.ravel().view(np.int64)))],
+                        ["id", "n_words", "place", "form", "key", "slots"])
     return run
 
 
-def _template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> DataFrame:
+def _template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None, short: list[int] | None = None) -> DataFrame:
     return (texts.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text")).filter("id IS NOT NULL")
-            .mapInArrow(_windows(only), "id long, n_words int, place int, key long, slots array<long>"))
+            .mapInArrow(_windows(only, short), "id long, n_words int, place int, form int, key long, slots array<long>"))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -105,24 +131,25 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes doc_id and text, and item_id and text; other columns are ignored.
     Returns doc_id, item_id, item_words and matched_words, once per pair. An
     item is contained if windows of eight template words with consistent
-    slots cover 13 of its words, or four fifths of a shorter one. Items of
-    fewer than eight words can't be told from chance and match nothing, as
-    do null and empty texts and rows without id. Repeated rows change
-    nothing.
+    slots cover 13 of its words, or four fifths of a shorter one. Windows with
+    more than four placeholders count only where all values are equal. Items
+    of fewer than eight words match nothing. Null and empty texts and rows without id match nothing. Repeated
+    rows change nothing.
     """
     items = materialize(_template_windows(benchmark, "item_id"), "benchmark")
     # Windows that no item has could match nothing in the join below; tasks drop them first where the benchmark is small enough.
     only = np.sort(items.select("key").distinct().toPandas()["key"].to_numpy(np.int64).view(np.uint64)) if has_at_most(items, FILTER_ROWS) else None
-    met = (_template_windows(documents, "doc_id", only).alias("d").join(items.alias("b"), "key")
-           .select(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), F.col("b.n_words").alias("item_words"),
+    short = [r.n_words for r in items.filter(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
+    met = (_template_windows(documents, "doc_id", only, short).alias("d").join(items.alias("b"), "key")
+           .select(F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), F.col("b.n_words").alias("item_words"), F.col("b.form").alias("form"),
                    F.col("b.place").alias("place"), (F.col("d.place") - F.col("b.place")).alias("shift"),
                    F.filter(F.arrays_zip(F.col("b.slots").alias("asked"), F.col("d.slots").alias("found")), lambda s: s["asked"] != 0).alias("slots")))
-    # One shift has each window of an item once at most, so its lists are no longer than the item.
-    lines = (met.dropDuplicates(["doc_id", "item_id", "shift", "place"]).groupBy("doc_id", "item_id", "item_words", "shift")
+    # One form and shift has each window of an item once at most, so its lists are no longer than the item.
+    lines = (met.dropDuplicates(["doc_id", "item_id", "form", "shift", "place"]).groupBy("doc_id", "item_id", "item_words", "form", "shift")
              .agg(F.collect_list("place").alias("places"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
              .filter(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))))
     words = lines.select("doc_id", "item_id", "item_words", F.explode("places").alias("place")).select(
-        "doc_id", "item_id", "item_words", F.explode(F.sequence("place", F.col("place") + WINDOW - 1)).alias("word"))
+        "doc_id", "item_id", "item_words", F.explode(F.sequence("place", F.col("place") + F.least(F.lit(WINDOW), "item_words") - 1)).alias("word"))
     return (words.groupBy("doc_id", "item_id", "item_words").agg(F.count_distinct("word").alias("matched_words"))
             .filter(F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * 0.8))))
 

@@ -37,3 +37,17 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert benchmark_leaks(docs, items).collect() == []
     assert drop_leaking_documents(spark.createDataFrame(rows()[0], DOCS), items).count() == len(rows()[0])
+
+
+def found(spark, pairs):
+    docs = spark.createDataFrame([(i, d, "", "") for i, (_, d) in enumerate(pairs)], DOCS)
+    items = spark.createDataFrame([(i, t, "") for i, (t, _) in enumerate(pairs)], ITEMS)
+    return {r.doc_id for r in benchmark_leaks(docs, items).collect() if r.doc_id == r.item_id}
+
+
+def test_names_that_open_sentences_and_changes_of_case(spark):
+    apples = "Anna has 12 apples. Anna gives 3 apples to Tom. How many apples does Anna have left?"
+    people = "Yesterday Anna, Boris, Clara, David, Emil and Frieda met Georg, Hanna, Ida and Jakob near Überlingen by the lake."
+    assert found(spark, [(apples, "Maria has 31 apples. Maria gives 8 apples to Jim. How many apples does Maria have left?"),
+                         (people, people.lower()), (people, people.upper()), (apples, apples.replace(".", "").replace("?", "")),
+                         (apples, "Maria has 31 apples. Peter gives 8 apples to Jim. How many apples does Clara have left?")]) == {0, 1, 2, 3}
