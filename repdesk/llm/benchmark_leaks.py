@@ -110,6 +110,10 @@ def _windows(only: np.ndarray | None, short: list[int] | None) -> Callable[[Iter
                     slots = values[at[:, None] + np.arange(WINDOW)] if len(at) else np.zeros((0, WINDOW), np.uint64)
                     plain = (slots == 0).sum(1) * 2 >= WINDOW
                     found.append((form, at[plain], key[plain], slots[plain]))
+                for n in range(1, WINDOW) if short is None else short:
+                    at, key = lower.windows(n)
+                    fits = counts[lower.row[at]] == n if short is None else np.ones(len(at), bool) if only is None else known(key, only)
+                    found.append((2, at[fits], key[fits], np.zeros((int(fits.sum()), WINDOW), np.uint64)))
                 for form, at, key, slots in found:
                     place = at - np.searchsorted(lower.row, lower.row[at])
                     yield pa.RecordBatch.from_arrays([
@@ -133,7 +137,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item is contained if windows of eight template words with consistent
     slots cover 13 of its words, or four fifths of a shorter one. Windows with
     more than four placeholders count only where all values are equal. Items
-    of fewer than eight words match nothing. Null and empty texts and rows without id match nothing. Repeated
+    of fewer than eight words are contained where all their words follow each
+    other. Null and empty texts and rows without id match nothing. Repeated
     rows change nothing.
     """
     items = materialize(_template_windows(benchmark, "item_id"), "benchmark")

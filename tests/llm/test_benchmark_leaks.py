@@ -51,3 +51,10 @@ def test_names_that_open_sentences_and_changes_of_case(spark):
     assert found(spark, [(apples, "Maria has 31 apples. Maria gives 8 apples to Jim. How many apples does Maria have left?"),
                          (people, people.lower()), (people, people.upper()), (apples, apples.replace(".", "").replace("?", "")),
                          (apples, "Maria has 31 apples. Peter gives 8 apples to Jim. How many apples does Clara have left?")]) == {0, 1, 2, 3}
+
+
+def test_questions_of_numbers_and_short_ones(spark):
+    total = "What is 12 + 7 + 3 + 25 + 8 + 14 + 9 + 31?"
+    short = "Who wrote the Odyssey?"
+    assert found(spark, [(total, f"Exercise one. {total} Write it down."), (total, "What is 13 + 8 + 4 + 26 + 9 + 15 + 10 + 32?"),
+                         (short, "They asked: who wrote the odyssey, and when?"), (short, "Who wrote the long Odyssey?")]) == {0, 2}
