@@ -118,8 +118,20 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, st
     return judged.select("page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", own).alias("verdict"), "bad_bound")
 
 
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Whether labelled pages are bad: page_id and bad.
+
+    Labels are on documents. A page shows the document whose number ends the
+    path of its url, before any file extension; its own page_id says nothing
+    about that. Documents of low quality and toxic ones are bad.
+    """
+    _, path = url_parts(F.col("url"))
+    shown = pages.select("page_id", F.regexp_extract(path, r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long").alias("doc_id"))
+    known = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return shown.join(known, "doc_id").select("page_id", "bad").distinct()
+
+
 def url_reputation_job(spark: SparkSession, base: str) -> DataFrame:
-    """Verdicts on all pages; pages labelled as low quality or toxic are bad."""
-    labels = read_text_table(spark, base, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_urls(read_text_table(spark, base, "pages"), outcomes)
+    """Verdicts on all pages; pages of documents labelled as low quality or toxic are bad."""
+    pages = read_text_table(spark, base, "pages")
+    return judge_urls(pages, page_outcomes(pages, read_text_table(spark, base, "labels")))

@@ -2,7 +2,7 @@
 
 import re
 
-from repdesk.llm.url_reputation import RULES, judge_urls
+from repdesk.llm.url_reputation import RULES, judge_urls, page_outcomes
 
 PAGES, LABELS = "page_id long, url string, host string, bad string", "page_id long, bad boolean, url string"
 URLS = ["https://A.Example.NET/en/1?x#y", "http://example.net/fr/", "http://net", "http://net/", "http://notnet.com/de/", "http://example.com/de/2", "http://www.example.com/DE/2",
@@ -45,3 +45,14 @@ def test_reputation_needs_evidence(spark):
     assert {h: r.verdict for h, r in got.items()} == {"spam.bad.com": "block", "www.fine.com": "allow", "new.other.com": "allow", "unseen.bad.com": got["unseen.bad.com"].verdict}
     assert got["spam.bad.com"].bad_bound > got["unseen.bad.com"].bad_bound > got["www.fine.com"].bad_bound
     assert judge_urls(spark.createDataFrame([], PAGES), spark.createDataFrame(labels, LABELS)).collect() == []
+
+
+def test_labels_reach_the_pages_of_their_documents(spark):
+    # invented pages, numbered otherwise than the documents that they show
+    urls = ["http://bad.com/en/{}?page=2", "http://bad.com/en/{}.html", "http://fine.com/en/{}#top", "http://fine.com/en/{}/"]
+    pages = [(i, urls[i // 50].format(199 - i), "", "") for i in range(200)] + [(200, "http://fine.com/", "", ""), (201, None, "", "")]
+    labels = spark.createDataFrame([(199 - i, int(i >= 100), 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame(pages, PAGES)
+    outcomes = page_outcomes(pages, labels)
+    assert {(r.page_id, r.bad) for r in outcomes.collect()} == {(i, i < 100) for i in range(200)}
+    assert {(r.host, r.verdict) for r in judge_urls(pages, outcomes).collect()} == {("bad.com", "block"), ("fine.com", "allow"), ("", "allow")}
