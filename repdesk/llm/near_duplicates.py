@@ -125,7 +125,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held.combine_chunks()
 
 
-def _smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The smallest position that each of ``n`` positions is linked with, by any number of links (i, j)."""
     label = np.arange(n)
     while True:
@@ -161,7 +161,7 @@ def _plausible(floors: list[tuple[int, int]]) -> Callable[[Iterator[pa.RecordBat
                 left.append(i)
                 right.append(i + lag)
             if left:
-                yield _links(table.column(1), _smallest_linked(len(unit), np.concatenate(left), np.concatenate(right)))
+                yield _links(table.column(1), smallest_linked(len(unit), np.concatenate(left), np.concatenate(right)))
     return run
 
 
@@ -177,7 +177,7 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     size = np.array([len(x) for x in sets[a:b]])
                     both = common_shingles(sets[a:b])
                     i, j = np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
-                    label[a:b] = a + _smallest_linked(b - a, i, j)
+                    label[a:b] = a + smallest_linked(b - a, i, j)
             yield _links(table.column(1), label)
     return run
 
