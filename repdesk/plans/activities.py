@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from repdesk.functions.money import count_ratio
 from repdesk.functions.text import UNREACHED_OUTCOMES, is_reached
 from repdesk.functions.timeutil import local_wall_clock, utc_month
+from repdesk.operators.intervals import overlapping_pairs
 from repdesk.operators.sessions import gap_sessions
 from repdesk.plans.common import WALK_IN_ACCOUNT, customer_purchases, dim, latest_activities
 from repdesk.plans.customers import LATEST_ACTIVITIES_SQL, PURCHASES_SQL
@@ -322,3 +323,29 @@ SELECT rep_id, CAST(date_trunc('month', occurred_at) AS DATE) AS month, count(*)
        avg((epoch_us(next_at) - epoch_us(occurred_at)) / 86400000000.0) AS avg_days_to_purchase
 FROM m GROUP BY ALL
 """
+
+
+def overlapping_contacts(activities: DataFrame) -> DataFrame:
+    """Pairs of contacts that one rep logged as running at the same time.
+
+    Contacts run from ``occurred_at`` for ``duration_s`` seconds. Those that only touch don't overlap.
+    """
+    micros = F.unix_micros("occurred_at")
+    timed = (latest_activities(activities.select("activity_id", "rep_id", "occurred_at", "duration_s", "logged_at", "outcome"))
+             .filter("rep_id IS NOT NULL AND duration_s > 0")
+             .select("rep_id", "activity_id", micros.alias("start"), (micros + F.col("duration_s").cast("long") * 1_000_000).alias("end")))
+    return (overlapping_pairs(timed, "rep_id", "activity_id", "start", "end")
+            .select("rep_id", "first_id", "second_id", (F.col("shared") / 1_000_000).alias("overlap_s")))
+
+
+def overlapping_contacts_job(spark: SparkSession, base: str) -> DataFrame:
+    return overlapping_contacts(Tables(spark, base).activities)
+
+
+OVERLAPPING_CONTACTS_SQL = """
+WITH a AS (SELECT * FROM (SELECT DISTINCT ON (activity_id) * FROM activities ORDER BY activity_id, logged_at DESC) x
+           WHERE rep_id IS NOT NULL AND duration_s > 0),
+t AS (SELECT rep_id, activity_id, epoch_us(occurred_at) AS s, epoch_us(occurred_at) + duration_s::BIGINT * 1000000 AS e FROM a)
+SELECT x.rep_id, x.activity_id AS first_id, y.activity_id AS second_id, (least(x.e, y.e) - y.s) / 1e6 AS overlap_s
+FROM t x JOIN t y ON x.rep_id = y.rep_id AND (x.s < y.s OR x.s = y.s AND x.activity_id < y.activity_id) AND y.s < x.e
+"""

@@ -160,3 +160,10 @@ from repdesk.plans import merging as me
 SQL_CHECKED.update({
     "customer_merge": (me.customer_merge_job, me.CUSTOMER_MERGE_SQL),
 })
+
+from repdesk.plans import commissions as cm
+
+SQL_CHECKED.update({
+    "commission_statements": (cm.commission_statements_job, cm.COMMISSION_STATEMENTS_SQL),
+    "overlapping_contacts": (ac.overlapping_contacts_job, ac.OVERLAPPING_CONTACTS_SQL),
+})
