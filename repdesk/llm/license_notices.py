@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table
+from repdesk.session import materialize
 
 #: SPDX identifier -> wordings of its notice or text.
 TEMPLATES: dict[str, tuple[str, ...]] = {
@@ -69,6 +70,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 }
 
 LEAST_DICE = 0.8
+#: Words of many ordinary texts, which tell of a license only if nothing else does.
+ORDINARY = ("and", "any", "by", "following", "for", "general", "in", "including", "is", "of", "or", "source", "that", "the", "this", "to", "under", "use", "with", "work")
 LINES = 64                # a notice may be wrapped over so many lines
 AHEAD = 4                 # one of so many lines at the start of a wrapped notice has a telling word
 
@@ -88,15 +91,15 @@ def telling_words(least_dice: float) -> list[str]:
     """Words of which every similar enough text has at least one.
 
     A text that reaches the coefficient shares more than d / (2 - d) of a
-    template's pairs. The longest words of each template are taken until the
-    pairs without any of them are fewer.
+    template's pairs. The longest words of each template, ordinary ones last, are
+    taken until the pairs without any of them are fewer.
     """
     found: set[str] = set()
     for text in (t for texts in TEMPLATES.values() for t in texts):
         w = plain_words(text)
         pairs = {*zip(w, w[1:])}
         need = least_dice / (2 - least_dice) * len(pairs)
-        for word in sorted({*w}, key=lambda x: (x not in found, -len(x), x)):
+        for word in sorted({*w}, key=lambda x: (x not in found, x in ORDINARY, -len(x), x)):
             if sum(not {*p} & found for p in pairs) < need:
                 break
             found.add(word)
@@ -132,7 +135,7 @@ def _single_lines(documents: DataFrame, least_dice: float) -> DataFrame:
 
 
 def _tells(text: Column, least_dice: float) -> Column:
-    return text.rlike("(?iu)" + "|".join(telling_words(least_dice)))
+    return F.lower(text).rlike(f"(?<![a-z0-9])(?:{'|'.join(telling_words(least_dice))})(?![a-z0-9])")
 
 
 def _wrapped(documents: DataFrame, least_dice: float) -> DataFrame:
@@ -170,7 +173,7 @@ def license_notices(documents: DataFrame, least_dice: float = LEAST_DICE) -> Dat
     overlaps a line found as a whole and is less similar than it.
     Null and empty texts have none; repeated rows give one result.
     """
-    telling = documents.select("doc_id", F.col("text").cast("string").alias("text")).filter(_tells(F.col("text"), least_dice))
+    telling = materialize(documents.select("doc_id", F.col("text").cast("string").alias("text")).filter(_tells(F.col("text"), least_dice)), "telling-texts")
     fields = ["dice", "line", "last_line", "license", "notice"]
     found = _single_lines(telling, least_dice).unionByName(_wrapped(telling, least_dice)).groupBy("doc_id").agg(F.collect_set(F.struct(*fields)).alias("all"))
     better = lambda o, x: (o["dice"] > x["dice"]) | ((o["dice"] == x["dice"]) & (F.struct(o["line"], o["last_line"], o["license"]) < F.struct(x["line"], x["last_line"], x["license"])))
