@@ -1,7 +1,7 @@
 """Predictive jobs on pyspark.ml: behavior segments (k-means), call reach,
 churn risk and lead conversion scores (gradient-boosted trees), branch
 sales forecasts (per-branch trend regression) and product
-recommendations (implicit-feedback ALS).
+recommendations (most sold products and those related to a customer's own).
 
 Features are built so that nothing after the moment being scored leaks
 in: history features come from per-day aggregates of strictly earlier
@@ -18,7 +18,6 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +28,7 @@ from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT,
 from repdesk.plans.customers import AS_OF, rfm_base
 from repdesk.plans.leads import account_emails, lead_ingest
 from repdesk.operators.asof import next_event_within
-from repdesk.operators.ranking import positions_in_groups
-from repdesk.session import checkpoint_dir
+from repdesk.session import checkpoint_dir, materialize
 from repdesk.sources.tables import Tables
 
 DAY_US = 86_400_000_000
@@ -395,42 +393,68 @@ def branch_sales_forecast_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
-def product_recommendations(invoices, lines, products, accounts, as_of: dt.datetime = AS_OF,
-                            k: int = 10, active_days: int = 90, seed: int = 3) -> DataFrame:
-    """Ten products per active customer from implicit-feedback ALS.
+PARTNERS = 20        # related products kept for each product
+SIGMAS = 4.0         # a relation must exceed what chance explains by so many standard deviations
+
 
-    Confidence is the number of documents on which the customer bought the
-    product before ``as_of``; the delivery charge and inactive products are
-    never offered. ALS scores items with a blocked matrix product, never a
-    customer x catalog cross join.
+def product_relations(sales: DataFrame) -> DataFrame:
+    """Products that raise the chance of another one: (product_id, other_id, gain), the strongest of each product.
+
+    ``sales`` has account_id, product_id and invoice_id, each combination once.
+    Two products are related when they share more documents than their own
+    frequencies explain, and a product with itself when customers come back for
+    it more often than for others. ``gain`` is the logarithm of the factor.
+    """
+    documents = sales.select("account_id", "invoice_id").distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("d"))
+    total = documents.agg(F.sum("d").alias("n"), F.sum(F.col("d") * (F.col("d") - 1) / 2).alias("returns")).first()
+    sold = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    other = sales.select("invoice_id", F.col("product_id").alias("other_id"))
+    together = (sales.select("invoice_id", "product_id").join(other, "invoice_id").filter("product_id <> other_id")
+                .groupBy("product_id", "other_id").agg(F.count(F.lit(1)).cast("double").alias("seen"))
+                .join(sold, "product_id").join(sold.select(F.col("product_id").alias("other_id"), F.col("n").alias("m")), "other_id")
+                .select("product_id", "other_id", "seen", (F.col("n") * F.col("m") / F.lit(float(total.n or 1))).alias("expected")))
+    again = (sales.groupBy("account_id", "product_id").agg(F.count(F.lit(1)).alias("c")).groupBy("product_id")
+             .agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("seen"), F.sum("c").alias("n"))
+             .select("product_id", F.col("product_id").alias("other_id"), "seen",
+                     (F.pow(F.col("n") / F.lit(float(total.n or 1)), F.lit(2)) * F.lit(float(total.returns or 0))).alias("expected")))
+    best = Window.partitionBy("product_id").orderBy(F.desc("gain"), "other_id")
+    return (together.unionByName(again).filter(F.col("seen") - F.col("expected") > SIGMAS * F.sqrt(F.col("expected") + 1))
+            .withColumn("gain", F.log((F.col("seen") + 5) / (F.col("expected") + 5)))
+            .withColumn("_i", F.row_number().over(best)).filter(F.col("_i") <= PARTNERS).select("product_id", "other_id", "gain"))
+
+
+def product_recommendations(invoices, lines, products, accounts, as_of: dt.datetime = AS_OF,
+                            k: int = 10, active_days: int = 90) -> DataFrame:
+    """The ``k`` products that each active customer is most likely to buy next.
+
+    A product's score is the logarithm of the number of documents it was sold
+    on before ``as_of``, plus the largest gain that a product of the customer's
+    own history gives it. So everybody is offered the most sold products,
+    except where the history speaks for others. Candidates are those
+    most sold products and the products related to the customer's own, never
+    the whole catalog. The delivery charge and inactive products are never
+    offered.
     """
     cond = (F.col("doc_type").isin(*SALE_TYPES) & F.col("account_id").isNotNull()
             & (F.col("account_id") != WALK_IN_ACCOUNT) & (F.col("issued_at") < _ts(as_of)))
-    s = sales_lines(invoices, lines, cond).filter((F.col("qty") > 0) & F.col("product_id").isNotNull()
-                                                  & (F.col("product_id") != DELIVERY_PRODUCT))
-    offer = products.filter(F.col("is_active")).select("product_id")
-    inter = (s.select("account_id", "product_id", "invoice_id").distinct()
-             .groupBy("account_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
-             .join(offer, "product_id"))
-    # ALS needs int ids: number customers densely with a distributed sort
-    users = positions_in_groups(inter.select("account_id").distinct(), [], [F.col("account_id")], "_uid")
-    users = users.select("account_id", F.col("_uid").cast("int").alias("_uid")).checkpoint(eager=True)
-    data = (inter.join(users, "account_id")
-            .select("_uid", F.col("product_id").cast("int").alias("_pid"), "n"))
-    als = ALS(userCol="_uid", itemCol="_pid", ratingCol="n", implicitPrefs=True,
-              rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
-              nonnegative=True)
-    model = als.fit(data)
+    offer = dim(products.filter(F.col("is_active") & (F.col("product_id") != DELIVERY_PRODUCT)).select("product_id"), "products")
+    sales = materialize(sales_lines(invoices, lines, cond).filter(F.col("qty") > 0).join(offer, "product_id")
+                        .select("account_id", "product_id", "invoice_id").distinct(), "purchases")
+    sold = sales.groupBy("product_id").agg(F.log(F.count(F.lit(1))).alias("sold"))
     active = (customer_purchases(invoices)
               .filter((F.col("issued_at") >= _ts(as_of - dt.timedelta(days=active_days)))
                       & (F.col("issued_at") < _ts(as_of)))
-              .select("account_id").distinct().join(users, "account_id"))
-    recs = model.recommendForUserSubset(active.select("_uid"), k)
-    return (recs.join(users, "_uid")
-            .select("account_id", F.posexplode("recommendations").alias("_i", "r"))
-            .select("account_id", (F.col("_i") + 1).cast("int").alias("rank"),
-                    F.col("r._pid").cast("bigint").alias("product_id"),
-                    F.col("r.rating").cast("double").alias("score")))
+              .select("account_id").distinct())
+    most_sold = sold.orderBy(F.desc("sold"), "product_id").limit(k).agg(F.collect_list("product_id").alias("products"))
+    offered = [r.products for r in most_sold.collect()][0]
+    usual = active.select("account_id", F.explode(F.array(*map(F.lit, offered)).cast("array<bigint>")).alias("product_id"), F.lit(0.0).alias("gain"))
+    related = (sales.select("account_id", "product_id").distinct().join(active, "account_id", "left_semi")
+               .join(product_relations(sales), "product_id").select("account_id", F.col("other_id").alias("product_id"), "gain"))
+    best = Window.partitionBy("account_id").orderBy(F.desc("score"), "product_id")
+    return (usual.unionByName(related).groupBy("account_id", "product_id").agg(F.max("gain").alias("gain"))
+            .join(sold, "product_id").withColumn("score", F.col("sold") + F.col("gain"))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("account_id", "rank", "product_id", "score"))
 
 
 def product_recommendations_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Model jobs: quality floors on held-out rows and the laws of a converged k-means."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -77,6 +79,51 @@ def test_recommendations_shape(spark, t):
     per = r.groupBy("account_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d"))
     assert per.filter((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
     assert r.filter(F.col("product_id") == 100000).count() == 0
+    active = (t.invoices.filter("status = 'issued' AND doc_type IN ('FAC', 'BOL') AND account_id <> 1 AND issued_at >= '2026-04-02' AND issued_at < '2026-07-01'")
+              .select("account_id").distinct())
+    assert active.join(per, "account_id", "left_anti").count() == 0
+
+
+def hits(spark, recommended, invoices, lines, since):
+    later = (invoices.filter("status = 'issued' AND doc_type IN ('FAC', 'BOL')").filter(F.col("issued_at") >= F.lit(since))
+             .join(lines.filter("qty > 0"), "invoice_id").select("account_id", "product_id").distinct())
+    return recommended.join(later, ["account_id", "product_id"]).count()
+
+
+def most_sold_to_all(recommended, invoices, lines, products, before):
+    """The plain alternative: everybody is offered the ten products sold most often."""
+    top = (invoices.filter("status = 'issued' AND doc_type IN ('FAC', 'BOL') AND account_id <> 1").filter(F.col("issued_at") < F.lit(before))
+           .join(lines.filter("qty > 0 AND product_id <> 100000"), "invoice_id").join(products.filter("is_active"), "product_id")
+           .select("product_id", "invoice_id").distinct().groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(10).select("product_id"))
+    return recommended.select("account_id").distinct().join(top)
+
+
+def test_recommendations_keep_up_with_the_most_sold_products(spark, data_root):
+    """Customers in the tables buy whatever is popular, so no history can do much better."""
+    t, cut = Tables(spark, os.path.join(data_root, "sf0.1")), dt.datetime(2026, 4, 1)
+    r = models.product_recommendations(t.invoices, t.invoice_lines, t.products, t.accounts, cut).cache()
+    plain = most_sold_to_all(r, t.invoices, t.invoice_lines, t.products, cut)
+    assert hits(spark, r, t.invoices, t.invoice_lines, cut) >= 0.98 * hits(spark, plain, t.invoices, t.invoice_lines, cut)
+
+
+def test_recommendations_use_tastes(spark, t):
+    """Made-up customers who each buy from one of twenty small ranges of products."""
+    rng = random.Random(2)
+    start = dt.datetime(2026, 1, 1)
+    heads, rows = [], []
+    for i in range(3000):
+        account = 2 + i % 300
+        heads.append((i, "FAC", 1, account, start + dt.timedelta(hours=i), "issued"))
+        rows += [(i, k, 1000 + 4 * (account % 20) + rng.randrange(4) if k else 5000 + rng.randrange(30)) for k in range(3)]
+    invoices = spark.createDataFrame(heads, "invoice_id long, doc_type string, branch_id int, account_id long, issued_at timestamp, status string").select(
+        "*", F.lit(None).cast("long").alias("rep_id"), F.col("issued_at").alias("received_at"))
+    lines = spark.createDataFrame(rows, "invoice_id long, line_no int, product_id long").select(
+        "*", *(F.lit(v).cast(d).alias(c) for c, v, d in (("qty", 1, "decimal(12,3)"), ("unit_price", 1, "decimal(12,2)"), ("discount_pct", 0, "decimal(5,2)"), ("tax_rate", 0, "decimal(4,2)"))))
+    products = lines.select("product_id").distinct().withColumn("is_active", F.lit(True))
+    cut = start + dt.timedelta(hours=2400)
+    r = models.product_recommendations(invoices, lines, products, t.accounts, cut).cache()
+    plain = most_sold_to_all(r, invoices, lines, products, cut)
+    assert hits(spark, r, invoices, lines, cut) > 1.1 * hits(spark, plain, invoices, lines, cut)
 
 
 def test_corrections_count_from_the_day_they_are_logged(spark, t):
