@@ -1,7 +1,9 @@
 """Document scores by a log-bilinear neural language model over word classes.
 
-Frequent words are classes of their own and all others share hashed classes,
-so the network stays small however large the vocabulary grows.  It predicts
+Frequent words are classes of their own.  All others share classes with words
+that begin and end alike, which in most languages tells their language and
+often their part in a sentence, so context bears on every word while the
+network stays small however large the vocabulary grows.  It predicts
 the class of a word from the two before it: their vectors, each weighted by
 position, add up to a query, whose product with a class's vector (plus a bias)
 is the class's score.  Within a shared class, words keep their smoothed share
@@ -24,29 +26,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table
-from repdesk.llm.words import words_of
+from repdesk.llm.words import LOWER, Words, mix, words_of
 from repdesk.session import materialize
 
-OWN, SHARED, SIZE = 256, 128, 16        # words with a class of their own, shared classes, length of a vector
+OWN, SHARED, SIZE = 256, 256, 16        # words with a class of their own, shared classes, length of a vector
 CLASSES = OWN + SHARED
 HEAD = 200_000                          # most frequent words whose counts every task holds; the others are joined
-BATCH, NOISE, RATE = 4096, 64, 0.1
+BATCH, NOISE, RATE = 1024, 128, 0.1
 END = np.uint64(0x2545F4914F6CDD1D)     # stands for the end of a text
 
 
-def token_stream(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Index of the first text, then text and hash of each token, ends of texts included."""
+_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+
+
+def shapes(w: Words) -> np.ndarray:
+    """Shared class of each word, from 0: by its first and its last two bytes, and whether punctuation follows."""
+    stop = _STOPS[w.data[w.end - 1]] & (w.end - w.start > 1) if len(w.end) else np.zeros(0, bool)
+    last = w.end - 1 - stop
+    byte = lambda at: LOWER[w.data[np.maximum(at, w.start)]].astype(np.uint64)
+    return (mix(byte(last) + (byte(last - 1) << np.uint64(8)) + (byte(w.start) << np.uint64(16)) + (stop.astype(np.uint64) << np.uint64(24))) % np.uint64(SHARED)).astype(np.int64)
+
+
+def token_stream(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Index of the first text, then text, hash and shared class of each token, ends of texts included."""
     for w in words_of(column):
         row = np.concatenate([w.row, np.arange(w.rows)])
         order = np.argsort(row, kind="stable")
-        yield w.first, row[order], np.concatenate([w.hash, np.full(w.rows, END)])[order]
+        yield w.first, row[order], np.concatenate([w.hash, np.full(w.rows, END)])[order], np.concatenate([shapes(w), np.zeros(w.rows, np.int64)])[order]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.zeros(0, np.uint64), *(token for _, _, token in token_stream(batch.column(0)))]
-        word, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *((token, shape) for _, _, token, shape in token_stream(batch.column(0)))]
+        token, shape = (np.concatenate(x) for x in zip(*found))
+        word, at, n = np.unique(token, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), pa.array(shape[at])], ["word", "n", "shape"])
 
 
 @dataclass
@@ -59,9 +73,9 @@ class Vocabulary:
     class_tokens: np.ndarray
     class_words: np.ndarray
 
-    def look_up(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, token: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and count of each token; the count is -1 for words that aren't held."""
-        shared = OWN + (token % np.uint64(SHARED)).astype(np.int64)
+        shared = OWN + shape
         if not len(self.word):
             return shared, np.full(len(token), -1)
         at = np.minimum(np.searchsorted(self.word, token), len(self.word) - 1)
@@ -80,7 +94,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     own = np.where(np.arange(len(word)) < OWN, np.arange(len(word)), -1)
     order = np.argsort(word)
     shared = (counts.filter(~F.col("word").isin(head.word[:OWN].tolist()))
-              .groupBy((F.col("word").bitwiseAND(F.lit(SHARED - 1))).alias("k")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).toPandas())
+              .groupBy(F.col("shape").alias("k")).agg(F.sum("c").alias("c"), F.count("*").alias("v")).toPandas())
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
     tokens[:min(OWN, len(count))] = count[:OWN]
     tokens[OWN + shared.k.to_numpy(np.int64)], words[OWN + shared.k.to_numpy(np.int64)] = shared.c, shared.v
@@ -146,8 +160,8 @@ def train(texts: DataFrame, words: Vocabulary, end: int) -> LogBilinear:
     def run(batches):
         model, rng, seen = LogBilinear(words.class_tokens), np.random.default_rng(1), 0
         for batch in batches:
-            for _, row, token in token_stream(batch.column(0)):
-                kind = words.look_up(token)[0]
+            for _, row, token, shape in token_stream(batch.column(0)):
+                kind = words.look_up(token, shape)[0]
                 one, two = contexts(row, kind, end)
                 order = rng.permutation(len(kind))
                 for a in range(0, len(order), BATCH):
@@ -173,18 +187,18 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
     texts = docs.filter(~F.coalesce("held_out", F.lit(False))).select("text")
-    counts = materialize(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")), "counts")
+    counts = materialize(texts.mapInArrow(_count, "word long, n long, shape long").groupBy("word").agg(F.sum("n").alias("c"), F.any_value("shape").alias("shape")), "counts")
     totals = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     words = vocabulary(counts)
-    end = int(words.look_up(np.array([END]))[0][0])
+    end = int(words.look_up(np.array([END]), np.array([0]))[0][0])
     model = train(texts, words, end)
     by_place, constant = model.tables()
     spread = np.where(np.arange(CLASSES) < OWN, 0, np.log10(words.class_tokens + 0.5 * (words.class_words + 1)))
 
     def run(batches):
         for batch in batches:
-            for first, row, token in token_stream(batch.column(1)):
-                kind, count = words.look_up(token)
+            for first, row, token, shape in token_stream(batch.column(1)):
+                kind, count = words.look_up(token, shape)
                 one, two = contexts(row, kind, end)
                 log = (by_place[0][one, kind] + by_place[1][two, kind] - constant[one, two]) / np.log(10) - spread[kind]
                 held, rows = count >= 0, int(row[-1]) + 1
@@ -203,7 +217,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base double, log double, rest array<long>")
     # The row's number is fixed by being written; rare words meet their counts in a join and return to their row.
     parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (parts.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
+    rare = (parts.select("row", F.explode("rest").alias("word")).join(counts.select("word", "c"), "word", "left").groupBy("row")
             .agg(F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("share")))
     every = F.lit(float(np.log10(totals.n + 0.5 * (totals.v + 1))))
     share = F.coalesce("share", F.lit(0.0))
