@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table
 from repdesk.operators.joins import join_values
+from repdesk.session import materialize
 
 #: (verdict, host and path): a rule holds for its host, all subdomains, and paths that start like its own.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -59,15 +60,18 @@ def public_suffix(host: Column) -> Column:
     return F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
 
 
-def prior_strength(groups: DataFrame, rate: float) -> float:
-    """How many pages the prior of a level is worth: the moment estimate of the beta-binomial model."""
-    r = groups.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"),
-                   F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - rate, F.lit(2))).alias("s")).first()
-    noise = rate * (1 - rate)
-    if not r.k or r.k < 2 or not noise or r.n - r.nn / r.n <= r.k - 1:
+def prior_strength(groups: DataFrame) -> float:
+    """How many pages the prior of a level is worth: the moment estimate of the beta-binomial model.
+
+    ``groups`` has n and bad pages, and as ``mean`` what the level above expects of the group, so that only
+    what sets a group apart from its own parent counts as a difference.
+    """
+    noise = F.col("mean") * (1 - F.col("mean"))
+    r = groups.agg(F.sum(noise).alias("noise"), F.sum((F.col("n") - 1) * noise).alias("more"),
+                   F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("mean"), F.lit(2))).alias("seen")).first()
+    if not r.more:
         return 10.0
-    spread = (r.s - noise * (r.k - 1)) / (noise * (r.n - r.nn / r.n - (r.k - 1)))
-    spread = min(max(spread, 0.001), 0.5)
+    spread = min(max((r.seen - r.noise) / r.more, 0.001), 0.5)
     return (1 - spread) / spread
 
 
@@ -78,22 +82,29 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     labelled pages take the estimate of their domain, and those that of their
     suffix.
     """
-    counts = outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
     levels = {"suffix": public_suffix(F.col("host")), "domain": registered_domain(F.col("host")), "host": F.col("host")}
+    counts = materialize(outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")).withColumns({k: v for k, v in levels.items() if k != "host"}), "outcomes")
     total = counts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     rate = total.bad / total.n if total.n else 0.0
     found = hosts.select("host").distinct().withColumns({k: v for k, v in levels.items() if k != "host"})
-    mean: Column = F.lit(rate)
-    for level, key in levels.items():
-        groups = counts.groupBy(key.alias(level)).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        strength = prior_strength(groups, rate)
-        found = (found.join(groups, level, "left")
+    mean, weight = F.lit(rate), F.lit(float(total.n or 0))
+    above, expected = None, None
+    for level in levels:
+        groups = counts.groupBy(level, *([above] if above else [])).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        groups = groups.join(expected, above) if above else groups.withColumn("mean", F.lit(rate))
+        strength = prior_strength(groups)
+        above, expected = level, groups.select(level, ((F.col("bad") + strength * F.col("mean")) / (F.col("n") + strength)).alias("mean"))
+        # a parent that is itself known from few pages can't be worth more than these
+        prior = F.least(F.lit(strength), weight)
+        found = (found.join(groups.select(level, "n", "bad"), level, "left")
                  .withColumn("n", F.coalesce("n", F.lit(0))).withColumn("bad", F.coalesce("bad", F.lit(0)))
-                 .withColumn("share", (F.col("bad") + strength * mean) / (F.col("n") + strength)))
+                 .withColumn(f"{level}_weight", F.col("n") + prior)
+                 .withColumn(f"{level}_share", F.coalesce(F.try_divide(F.col("bad") + prior * mean, F.col(f"{level}_weight")), F.lit(rate))))
         if level != "host":
-            found = found.drop("n", "bad").withColumnRenamed("share", f"{level}_share")
-            mean = F.col(f"{level}_share")
-    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + strength + 1))
+            found = found.drop("n", "bad")
+            mean, weight = F.col(f"{level}_share"), F.col(f"{level}_weight")
+    found = found.withColumnRenamed("host_share", "share")
+    spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("host_weight") + 1))
     return found.select("host", F.col("n").alias("n_labelled"), F.col("share").alias("bad_share"),
                         F.greatest(F.lit(0.0), F.col("share") - BOUND * spread).alias("bad_bound"))
 
