@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.llm.tables import read_text_table
@@ -111,17 +111,21 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
-    """Fit the machines to about PER_LANGUAGE documents of each language, chosen by a hash of their text.
+    """Fit the machines to about PER_LANGUAGE texts of each language, and twice as many at most, chosen by their hash.
 
-    ``labelled`` has text and lang; rows without a language don't count. Of
-    languages with fewer documents all are taken. None if there are none.
+    ``labelled`` has text and lang; rows without a language don't count, and
+    copies of a text count once. Of languages with fewer texts all are
+    taken. None if there are none.
     """
-    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("key", F.xxhash64("text"))
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, PER_LANGUAGE / n))])
-    picked = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    order = Window.partitionBy("lang").orderBy(F.pmod("key", F.lit(1_000_003)), "key")
+    picked = (rows.filter(F.pmod("key", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+              .groupBy("lang", "key").agg(F.any_value("text").alias("text"))
+              .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= 2 * PER_LANGUAGE))
 
     def describe(batches):
         for batch in batches:

@@ -51,6 +51,7 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 
 HELD_OUT = 5            # one labelled document in so many sets the limit
 MANY_LABELS = 2_000_000     # labels that tasks may hold, so that texts need no shuffle
+ABUSE_WORDS = 100_000       # words that tasks and driver hold at most
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _NEW_CHAR = ((np.arange(256) & 0xC0) != 0x80) & ~SPACE
@@ -140,7 +141,7 @@ def learn_abuse(documents: DataFrame, labels: DataFrame) -> Abuse:
 
     Takes doc_id, lang and text, and doc_id and toxic (0 or 1). A word marks
     abuse when most documents of its language that have it are toxic, by two
-    standard deviations. The limit is the one that judges the fewest
+    standard deviations; the ABUSE_WORDS clearest ones count. The limit is the one that judges the fewest
     held-out documents wrongly; of equals, the middle one. Without toxic
     labels no word is abuse.
     """
@@ -156,7 +157,9 @@ def learn_abuse(documents: DataFrame, labels: DataFrame) -> Abuse:
         return toxic - clean > 2 * F.sqrt(toxic + clean)
 
     found = counts.select("key", marks(F.col("toxic"), F.col("clean")).alias("first"),
-                          marks(F.col("toxic") + F.col("held_toxic"), F.col("clean") + F.col("held_clean")).alias("all")).filter("first OR all").toArrow()
+                          marks(F.col("toxic") + F.col("held_toxic"), F.col("clean") + F.col("held_clean")).alias("all"),
+                          (F.col("toxic") + F.col("held_toxic") - F.col("clean") - F.col("held_clean")).alias("strength"))
+    found = found.filter("first OR all").orderBy(F.desc("strength"), "key").limit(ABUSE_WORDS).select("key", "first", "all").toArrow()
     keys, first, every = (found.column(k).to_numpy() for k in range(3))
     keys = keys.view(np.uint64)
     trial = texts.filter("held = 1").select("toxic", measured("text", Abuse(np.sort(keys[first]), 1, 0, True)).alias("m"))
@@ -226,4 +229,6 @@ def quality_rules_job(spark: SparkSession, base: str) -> DataFrame:
     """Measurements and verdict of every document under the current policy."""
     documents = read_text_table(spark, base, "documents")
     ledger = quality_ledger(documents, learn_abuse(documents, read_text_table(spark, base, "labels")))
-    return with_verdict(ledger).withColumn("base_failed", F.col("failures").bitwiseAND(F.lit(policy_mask("base"))) != 0)
+    judged = with_verdict(ledger).withColumn("base_failed", F.col("failures").bitwiseAND(F.lit(policy_mask("base"))) != 0)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
