@@ -167,3 +167,10 @@ SQL_CHECKED.update({
     "commission_statements": (cm.commission_statements_job, cm.COMMISSION_STATEMENTS_SQL),
     "overlapping_contacts": (ac.overlapping_contacts_job, ac.OVERLAPPING_CONTACTS_SQL),
 })
+
+from repdesk.plans import repurchases as rp
+
+SQL_CHECKED.update({
+    "repurchase_curves": (rp.repurchase_curves_job, rp.REPURCHASE_CURVES_SQL),
+    "contact_uplift": (rp.contact_uplift_job, rp.CONTACT_UPLIFT_SQL),
+})
