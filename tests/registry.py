@@ -174,3 +174,9 @@ SQL_CHECKED.update({
     "repurchase_curves": (rp.repurchase_curves_job, rp.REPURCHASE_CURVES_SQL),
     "contact_uplift": (rp.contact_uplift_job, rp.CONTACT_UPLIFT_SQL),
 })
+
+from repdesk.streaming import callbacks as cb
+
+SQL_CHECKED.update({
+    "stream_callback_alerts": (cb.stream_callback_alerts_job, cb.STREAM_CALLBACK_ALERTS_SQL),
+})

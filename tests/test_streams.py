@@ -13,7 +13,7 @@ from oracle import assert_same, duck
 from repdesk.plans import master
 from repdesk.sources.tables import Tables
 from repdesk.sources.versioned import complete_versions, read_merged, read_parts, write_changes, write_version
-from repdesk.streaming import incremental, jobs
+from repdesk.streaming import callbacks, incremental, jobs
 
 PARTS = 6
 
@@ -177,3 +177,17 @@ def test_changes_are_appended_and_compacted(spark):
     assert [spark.read.parquet(parts[k]).count() for k in sorted(parts)] == [1] * 7
     before = read_merged(spark, root, jobs.merge_hours, state, before=3)
     assert sorted(r.documents for r in before.collect()) == [1, 2]
+
+
+def test_callback_alerts_survive_a_restart(spark, feeds):
+    """Some promises run out between two runs, others are answered by rows of the next run."""
+    src, live, work, release = feeds
+    root = os.path.join(work, "alerts")
+    release(3)
+    callbacks.stream_callback_alerts(spark, live, root, files_per_trigger=1)
+    early = callbacks.callback_alerts_table(spark, root).count()
+    callbacks.stream_callback_alerts(spark, live, root)
+    assert callbacks.callback_alerts_table(spark, root).count() == early > 0
+    release(PARTS)
+    callbacks.stream_callback_alerts(spark, live, root, files_per_trigger=1)
+    assert_same(callbacks.callback_alerts_table(spark, root), duck(src), callbacks.STREAM_CALLBACK_ALERTS_SQL)
