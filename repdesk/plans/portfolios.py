@@ -12,6 +12,11 @@ from repdesk.plans.common import WALK_IN_ACCOUNT, dim
 from repdesk.sources.tables import Tables
 
 
+def working_reps(reps: DataFrame, as_of: dt.date) -> DataFrame:
+    day = F.lit(as_of)
+    return reps.filter((F.col("hired_on") <= day) & (F.col("left_on").isNull() | (F.col("left_on") >= day)))
+
+
 def portfolio_reassignment(accounts: DataFrame, reps: DataFrame, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
     """A new rep for each customer whose rep is missing, unknown or not working on ``as_of``.
 
@@ -22,9 +27,7 @@ def portfolio_reassignment(accounts: DataFrame, reps: DataFrame, as_of: dt.date
     go to the rep whose share holds their number. Branches without a working
     rep leave their customers without one.
     """
-    day = F.lit(as_of)
-    working = reps.filter((F.col("hired_on") <= day) & (F.col("left_on").isNull() | (F.col("left_on") >= day)))
-    working = dim(working.select(F.col("rep_id").alias("new_rep_id"), F.col("branch_id").alias("rep_branch")), "reps")
+    working = dim(working_reps(reps, as_of).select(F.col("rep_id").alias("new_rep_id"), F.col("branch_id").alias("rep_branch")), "reps")
     held = (accounts.filter(~F.col("account_id").eqNullSafe(F.lit(WALK_IN_ACCOUNT))).select("account_id", "branch_id", "rep_id")
             .join(working, F.col("rep_id") == F.col("new_rep_id"), "left"))
     open_ = held.filter(F.col("new_rep_id").isNull()).select("account_id", "branch_id", F.col("rep_id").alias("old_rep_id"))
