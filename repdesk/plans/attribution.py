@@ -17,6 +17,19 @@ from repdesk.session import materialize
 from repdesk.sources.tables import Tables
 
 
+NEWEST_FIRST = ("at", "buys", "id")
+
+
+def contacts_and_purchases(activities: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Reached contacts (buys 0) and purchases (buys 1) of known customers; of equal instants, the purchase comes last."""
+    contacts = latest_activities(activities).filter(
+        is_reached(F.col("outcome")) & F.col("account_id").isNotNull() & (F.col("account_id") != WALK_IN_ACCOUNT))
+    none = F.lit(None).cast("string")
+    return contacts.select("account_id", F.col("occurred_at").alias("at"), F.lit(0).alias("buys"), F.col("activity_id").alias("id"), "channel", "outcome").unionByName(
+        customer_purchases(invoices).select("account_id", F.col("issued_at").alias("at"), F.lit(1).alias("buys"),
+                                            F.col("invoice_id").alias("id"), none.alias("channel"), none.alias("outcome")))
+
+
 def contact_steps(activities: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each reached contact with what follows it.
 
@@ -24,12 +37,8 @@ def contact_steps(activities: DataFrame, invoices: DataFrame) -> DataFrame:
     end), sold (the path ends with a purchase right after it) and invoice_id
     (the purchase that ends the path, null if there is none).
     """
-    contacts = latest_activities(activities).filter(
-        is_reached(F.col("outcome")) & F.col("account_id").isNotNull() & (F.col("account_id") != WALK_IN_ACCOUNT))
-    events = contacts.select("account_id", F.col("occurred_at").alias("at"), F.lit(0).alias("buys"), F.col("activity_id").alias("id"), "channel").unionByName(
-        customer_purchases(invoices).select("account_id", F.col("issued_at").alias("at"), F.lit(1).alias("buys"),
-                                            F.col("invoice_id").alias("id"), F.lit(None).cast("string").alias("channel")))
-    newest_first = Window.partitionBy("account_id").orderBy(F.desc("at"), F.desc("buys"), F.desc("id"))
+    events = contacts_and_purchases(activities, invoices)
+    newest_first = Window.partitionBy("account_id").orderBy(*map(F.desc, NEWEST_FIRST))
     until_now = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.select(
         "buys", "channel", F.coalesce(F.lead("buys").over(newest_first) == 1, F.lit(True)).alias("opens"),

@@ -5,8 +5,9 @@ import os
 import numpy as np
 
 from oracle import duck
-from repdesk.plans.lead_routing import best_shares, lead_assignment_job, open_leads
-from repdesk.sources.tables import Tables
+from repdesk.plans.consent import LEAD_CONSENT_ERASURE_SQL
+from repdesk.plans.lead_routing import best_shares, lead_assignment_job
+from repdesk.plans.leads import LEAD_INGEST_SQL
 
 
 def _best_sum(values, leads, room):
@@ -37,9 +38,9 @@ def test_equals_trying_everything():
 
 def test_rules_hold_on_whole_tables(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
-    t = Tables(spark, base)
     rows = lead_assignment_job(spark, base).collect()
-    waiting = {r.lead_uid for r in open_leads(t.leads, t.activities).collect()}
+    waiting = {r[0] for r in duck(base).execute(f"""SELECT lead_uid FROM ({LEAD_INGEST_SQL}) WHERE lead_uid NOT IN (SELECT lead_uid FROM activities WHERE lead_uid IS NOT NULL)
+        AND lead_uid IN (SELECT lead_uid FROM ({LEAD_CONSENT_ERASURE_SQL}) WHERE NOT erased)""").fetchall()}
     working = {r[0] for r in duck(base).execute("SELECT rep_id FROM reps WHERE hired_on <= DATE '2026-07-01' AND coalesce(left_on, DATE '2026-07-01') >= DATE '2026-07-01'").fetchall()}
     per_rep = {r: sum(x.rep_id == r for x in rows) for r in working}
     assert len({r.lead_uid for r in rows}) == len(rows) == min(len(waiting), 5 * len(working)) > 0
