@@ -87,7 +87,7 @@ def frequent_category_sets(invoices, lines, products, min_support: float = 0.01)
     f = (equal.select("n", F.explode(subsets).alias("categories")).filter(F.size("categories") > 0)
          .groupBy("categories").agg(F.sum("n").alias("baskets")))
     scale = 10 ** 6     # whole numbers, so that rounding can't drop or add a set
-    return (f.filter(F.col("baskets") * scale >= F.lit(int(round(min_support * scale))) * F.lit(total))
+    return (f.filter(F.col("baskets") * scale >= F.lit(int(round(min_support * scale)) * total))
             .select("categories", F.size("categories").cast("int").alias("size"), "baskets",
                     (F.col("baskets") / F.lit(float(total or 1))).alias("support")))
 

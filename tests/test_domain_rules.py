@@ -142,6 +142,18 @@ def test_frequent_category_sets_brute_force(spark, data_root):
     assert got == want
 
 
+def test_frequent_category_sets_of_many_baskets(spark):
+    n = 220_000    # times the scaled support this is beyond 32 bits
+    ids = spark.range(n).withColumnRenamed("id", "invoice_id")
+    heads = ids.selectExpr("invoice_id", "'FAC' doc_type", "1 branch_id", "2L account_id", "3L rep_id",
+                           "timestamp_seconds(0) issued_at", "timestamp_seconds(0) received_at", "'issued' status")
+    lines = ids.selectExpr("invoice_id", "1 line_no", "if(invoice_id < 2200, 2L, if(invoice_id < 4399, 3L, 1L)) product_id", "1.000 qty",
+                           "2.00 unit_price", "0.00 discount_pct", "0.19 tax_rate")
+    products = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "product_id bigint, category string")
+    got = {tuple(r.categories): r.baskets for r in baskets.frequent_category_sets(heads, lines, products).collect()}
+    assert got == {("a",): n - 4399, ("b",): 2200}
+
+
 def test_lead_payload_odd_values(spark):
     from repdesk.plans import leads
     t0 = dt.datetime(2025, 1, 1)
