@@ -27,29 +27,30 @@ def norm_name(col: F.Column) -> F.Column:
     return F.array_join(F.array_sort(F.split(s, " ")), " ")
 
 
-def _keys(df: DataFrame, id_col: str) -> DataFrame:
+def _contacts(df: DataFrame, id_col: str, name: str, prefix: str) -> DataFrame:
+    """A row per blocking key, with all that a pair is judged by: ``keys`` has the phone, email and name key, null where there is none."""
     digits = phone_digits(F.col("phone"))
     e = norm_email(F.col("email"))
     keys = F.array(
         F.when(F.length(digits) >= 8, F.concat(F.lit("p:"), F.substring(digits, -8, 8))),
         F.when(e.isNotNull(), F.concat(F.lit("u:"), F.substring_index(e, "@", 1))),
         F.when(F.length(F.col("_name")) >= 5, F.concat(F.lit("n:"), F.col("_name"))))
-    return df.select(id_col, F.explode(keys).alias("key")).filter(F.col("key").isNotNull()).distinct()
+    return (df.withColumn("_name", norm_name(F.col(name)))
+            .select(id_col, F.col("_name").alias(f"{prefix}_name"), e.alias(f"{prefix}_email"),
+                    F.substring(digits, -8, 8).alias(f"{prefix}_phone"), keys.alias(f"{prefix}_keys"))
+            .select("*", F.explode(f"{prefix}_keys").alias("key")).filter(F.col("key").isNotNull()))
 
 
 def account_fuzzy_match(leads, accounts, min_score: float = 0.6) -> DataFrame:
-    l = (lead_ingest(leads).select("lead_uid", "name", "email", "phone")
-         .withColumn("_name", norm_name(F.col("name"))))
-    a = (accounts.select("account_id", "legal_name", "email", "phone")
-         .withColumn("_name", norm_name(F.col("legal_name"))))
-    ak = _keys(a, "account_id")
-    cand = (_keys(l, "lead_uid").join(ak, "key").groupBy("lead_uid", "account_id")
-            .agg(F.collect_set(F.substring("key", 1, 1)).alias("keys")))
-    lc = l.select("lead_uid", F.col("_name").alias("l_name"), norm_email(F.col("email")).alias("l_email"),
-                  F.substring(phone_digits(F.col("phone")), -8, 8).alias("l_phone"))
-    ac = a.select("account_id", F.col("_name").alias("a_name"), norm_email(F.col("email")).alias("a_email"),
-                  F.substring(phone_digits(F.col("phone")), -8, 8).alias("a_phone"))
-    p = cand.join(lc, "lead_uid").join(ac, "account_id")
+    """Pairs of a lead and an account that share a key and score at least ``min_score``.
+
+    A pair counts only at the first key that it shares, so pairs are judged
+    where they are formed and never shuffled.
+    """
+    l = _contacts(lead_ingest(leads), "lead_uid", "name", "l")
+    a = _contacts(accounts, "account_id", "legal_name", "a")
+    shared = [F.when(F.col("l_keys")[k] == F.col("a_keys")[k], F.col("l_keys")[k]) for k in range(3)]
+    p = l.join(a, "key").filter(F.col("key") == F.coalesce(*shared))
     longest = F.greatest(F.length("l_name"), F.length("a_name"), F.lit(1))
     name_sim = F.lit(1.0) - F.levenshtein("l_name", "a_name") / longest
     same_phone = F.coalesce((F.col("l_phone") == F.col("a_phone")) & (F.length("l_phone") == 8), F.lit(False))

@@ -214,6 +214,17 @@ def test_fuzzy_match_keeps_common_names(spark):
     assert found[1].same_phone and math.isclose(found[1].name_similarity, 8 / 9)
 
 
+def test_fuzzy_pairs_are_judged_where_they_are_formed(spark, data_root, capsys):
+    """Pairs outnumber leads and accounts by far, so nothing may join or shuffle them again; those with several common keys come once."""
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    pairs = fuzzy.account_fuzzy_match(t.leads, t.accounts)
+    capsys.readouterr()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Exchange" not in plan.partition("Join")[0]
+    assert pairs.count() == pairs.select("lead_uid", "account_id").distinct().count() > 0
+
+
 def test_top_products_are_the_most_sold(spark, data_root):
     from repdesk.plans.common import SALE_TYPES
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
