@@ -9,10 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repdesk.operators.joins import bounded_broadcast
 from repdesk.plans.attribution import NEWEST_FIRST, contacts_and_purchases
 from repdesk.session import materialize
 from repdesk.sources.tables import Tables
 
+SEQUENCE_BROADCAST_ROWS = 500_000
+
 
 def contact_paths(activities: DataFrame, invoices: DataFrame) -> DataFrame:
     """The contacts between two purchases of a customer in order, as ``channel:outcome``, and whether a purchase ends them."""
@@ -28,8 +31,10 @@ def frequent_sequences(paths: DataFrame, min_share: float) -> DataFrame:
 
     Sequences grow by one step at a time. Each keeps what is left of the paths
     behind its first occurrence, so a longer one only looks there; a sequence
-    that is too rare is dropped with all that begin with it. Equal remainders
-    are counted as one row. None if no path is sold.
+    that is too rare is dropped with all that begin with it. Equal paths are
+    one row. Sequences are counted before remainders are kept, so only counts
+    are shuffled, and only remainders of frequent ones stored. None if no path
+    is sold.
     """
     grown = materialize(paths.groupBy(F.array().cast("array<string>").alias("steps"), F.col("steps").alias("rest")).agg(
         F.count_if("sold").alias("sold_paths"), F.count_if(~F.col("sold")).alias("unsold_paths")), "paths")
@@ -41,12 +46,12 @@ def frequent_sequences(paths: DataFrame, min_share: float) -> DataFrame:
         longer = (grown.withColumn("step", F.explode(F.array_distinct("rest")))
                   .select(F.concat("steps", F.array("step")).alias("steps"), F.expr("slice(rest, int(array_position(rest, step)) + 1, size(rest))").alias("rest"),
                           "sold_paths", "unsold_paths"))
-        longer = materialize(longer.groupBy("steps", "rest").agg(*counts), "sequences")
         frequent = materialize(longer.groupBy("steps").agg(*counts).filter(F.col("sold_paths") >= enough), "frequent")
         levels.append(frequent)
         if frequent.isEmpty():
             break
-        grown = longer.filter(F.size("rest") > 0).join(frequent.select("steps"), "steps", "left_semi")
+        kept = bounded_broadcast(frequent.select("steps"), SEQUENCE_BROADCAST_ROWS)
+        grown = materialize(longer.filter(F.size("rest") > 0).join(kept, "steps", "left_semi"), "sequences")
     return reduce(DataFrame.unionByName, levels).withColumn("sold_share", F.col("sold_paths") / (F.col("sold_paths") + F.col("unsold_paths")))
 
 

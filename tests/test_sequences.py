@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from repdesk.plans import sequences
 from repdesk.plans.sequences import contact_paths, frequent_sequences
 from test_attribution import _tables
 
@@ -20,6 +21,15 @@ def test_equals_counting_all_subsequences(spark):
     assert {tuple(r.steps): (r.sold_paths, r.unsold_paths, r.sold_share) for r in rows} == want and len(rows) == len(want) > 20
 
 
+def test_stores_remainders_of_frequent_sequences_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sequences, "materialize", lambda df, name, keep=sequences.materialize: stored.append(keep(df, name)) or stored[-1])
+    paths = spark.createDataFrame([(["a", "b", f"rare {k}", "c"], True) for k in range(20)], "steps array<string>, sold boolean")
+    found = {tuple(r.steps) for r in frequent_sequences(paths, 0.5).collect()}
+    assert found == {tuple(s) for s in ("a", "b", "c", "ab", "ac", "bc", "abc")}
+    assert {tuple(r.steps) for df in stored for r in df.collect()} == found | {()}
+
+
 def test_no_sold_paths(spark):
     paths = spark.createDataFrame([(["a"], False)], "steps array<string>, sold boolean")
     assert frequent_sequences(paths, 0.01).isEmpty() and frequent_sequences(paths.limit(0), 0.01).isEmpty()
