@@ -35,9 +35,13 @@ def dim(df: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (invoice_id, line_no), clustered by invoice_id."""
+    """One row per (invoice_id, line_no), clustered by invoice_id.
+
+    Lines are counted first, which for a Parquet table reads no column, so
+    that a task's share of them doesn't grow with the table.
+    """
     return distinct_on(lines.select(*LINE_COLS), ["invoice_id", "line_no"],
-                       cluster=["invoice_id"])
+                       cluster=["invoice_id"], rows=lines.count())
 
 
 def issued(invoices: DataFrame) -> DataFrame:

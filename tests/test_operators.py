@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from repdesk.operators import joins
+from repdesk.operators import dedupe, joins
 from repdesk.operators.graph import connected_components, resolve_chains
 from repdesk.operators.ranking import lower_median, positions_in_groups
 from repdesk.operators.sessions import gap_sessions
+from repdesk.plans.common import distinct_lines
 
 
 def test_positions_match_row_number(spark):
@@ -219,3 +220,10 @@ def test_join_values_with_hot_and_null_keys(spark, how):
 def test_join_values_of_empty_tables(spark):
     none = spark.createDataFrame([], "k int, v string")
     assert joins.join_values(none.select("k"), none, "k").isEmpty()
+
+
+def test_tasks_get_no_more_lines_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1000, raising=False)
+    lines = spark.range(40_000).selectExpr("id div 4 invoice_id", "int(id % 2) line_no", "1L product_id", "1.000 qty", "2.00 unit_price", "0.00 discount_pct", "0.19 tax_rate")
+    sizes = [r["count"] for r in distinct_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
