@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repdesk.functions.money import cents, line_net
+from repdesk.operators.dedupe import cluster_rows
 from repdesk.operators.joins import bounded_broadcast
 from repdesk.operators.ranking import positions_in_groups
 from repdesk.plans.common import LINE_COLS, dim, distinct_lines, with_branch_clock
@@ -102,7 +103,7 @@ GROUP BY branch_id, doc_type, series, folio HAVING count(*) >= 2
 
 def _checked_lines(invoices, lines, products) -> DataFrame:
     """Distinct raw lines with copy counts, header status and product check."""
-    l = (lines.select(*LINE_COLS).repartition("invoice_id")
+    l = (cluster_rows(lines.select(*LINE_COLS), ["invoice_id"], lines.count())
          .groupBy("invoice_id", "line_no")
          .agg(*[F.first(c).alias(c) for c in LINE_COLS if c not in ("invoice_id", "line_no")],
               F.count(F.lit(1)).alias("copies")))

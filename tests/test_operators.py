@@ -10,6 +10,7 @@ from repdesk.operators import dedupe, joins
 from repdesk.operators.graph import connected_components, resolve_chains
 from repdesk.operators.ranking import lower_median, positions_in_groups
 from repdesk.operators.sessions import gap_sessions
+from repdesk.plans import documents
 from repdesk.plans.common import distinct_lines
 
 
@@ -227,3 +228,12 @@ def test_tasks_get_no_more_lines_as_the_table_grows(spark, monkeypatch):
     lines = spark.range(40_000).selectExpr("id div 4 invoice_id", "int(id % 2) line_no", "1L product_id", "1.000 qty", "2.00 unit_price", "0.00 discount_pct", "0.19 tax_rate")
     sizes = [r["count"] for r in distinct_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1000
+
+
+def test_tasks_check_no_more_lines_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1000)
+    lines = spark.range(40_000).selectExpr("id div 4 invoice_id", "int(id % 2) line_no", "1L product_id", "1.000 qty", "2.00 unit_price", "0.00 discount_pct", "0.19 tax_rate")
+    heads = spark.range(10_000).selectExpr("id invoice_id", "'FAC' doc_type", "1 branch_id", "1L account_id", "1L rep_id", "timestamp'2026-01-01' issued_at", "'issued' status")
+    checked = documents._checked_lines(heads, lines, spark.range(1, 2).withColumnRenamed("id", "product_id"))
+    sizes = [r["count"] for r in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
