@@ -6,11 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repdesk.operators.dedupe import cluster_rows
+from repdesk.operators.joins import bounded_broadcast
 from repdesk.plans.branch_sales import SALES_LINES_SQL
 from repdesk.plans.common import DELIVERY_PRODUCT, SALE_TYPES, dim, sales_lines
 from repdesk.session import materialize
 from repdesk.sources.tables import Tables
 
+#: Figures per product are broadcast up to this number of products.
+PRODUCT_BROADCAST_ROWS = 2_000_000
+
 
 def basket_items(invoices, lines) -> DataFrame:
     """(invoice_id, product_id): distinct merchandise bought on sales documents."""
@@ -20,6 +25,17 @@ def basket_items(invoices, lines) -> DataFrame:
             .select("invoice_id", "product_id").distinct())
 
 
+def bought_together(items: DataFrame, rows: int) -> DataFrame:
+    """Every two products (product_id < other_id) of every document.
+
+    ``items`` has invoice_id and product_id, and at most ``rows`` rows, which
+    decide how many tasks form the pairs.
+    """
+    items = cluster_rows(items.select("invoice_id", "product_id"), ["invoice_id"], rows)
+    other = items.select("invoice_id", F.col("product_id").alias("other_id"))
+    return items.join(other, "invoice_id").filter("product_id < other_id")
+
+
 def product_pair_affinity(invoices, lines, min_docs: int = 20) -> DataFrame:
     """Ordered product pairs on at least ``min_docs`` baskets.
 
@@ -27,15 +43,12 @@ def product_pair_affinity(invoices, lines, min_docs: int = 20) -> DataFrame:
     first cut down to products that are frequent on their own (the Apriori
     rule); pairs are formed per basket from those items only.
     """
-    items = basket_items(invoices, lines)
+    items = materialize(basket_items(invoices, lines), "basket-items")
     n = items.select("invoice_id").distinct().count()
     single = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_cnt"))
     frequent = single.filter(F.col("_cnt") >= min_docs)
-    kept = items.join(frequent.select("product_id"), "product_id")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = (a.join(b, (F.col("a.invoice_id") == F.col("b.invoice_id"))
-                    & (F.col("a.product_id") < F.col("b.product_id")))
-             .groupBy(F.col("a.product_id").alias("p"), F.col("b.product_id").alias("q"))
+    kept = items.join(bounded_broadcast(frequent.select("product_id"), PRODUCT_BROADCAST_ROWS), "product_id")
+    pairs = (bought_together(kept, items.count()).groupBy(F.col("product_id").alias("p"), F.col("other_id").alias("q"))
              .agg(F.count(F.lit(1)).alias("together"))
              .filter(F.col("together") >= min_docs))
     both = pairs.select(F.col("p").alias("product_a"), F.col("q").alias("product_b"), "together") \

@@ -10,7 +10,7 @@ from repdesk.operators import dedupe, joins
 from repdesk.operators.graph import connected_components, resolve_chains
 from repdesk.operators.ranking import lower_median, positions_in_groups
 from repdesk.operators.sessions import gap_sessions
-from repdesk.plans import documents
+from repdesk.plans import baskets, documents
 from repdesk.plans.common import distinct_lines
 
 
@@ -237,3 +237,10 @@ def test_tasks_check_no_more_lines_as_the_table_grows(spark, monkeypatch):
     checked = documents._checked_lines(heads, lines, spark.range(1, 2).withColumnRenamed("id", "product_id"))
     sizes = [r["count"] for r in checked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1000
+
+
+def test_tasks_pair_no_more_products_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1000)
+    items = spark.range(40_000).selectExpr("id div 4 invoice_id", "id % 4 product_id")
+    sizes = [r["count"] for r in baskets.bought_together(items, 40_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 3000
