@@ -25,9 +25,12 @@ from repdesk.functions.text import is_reached, norm_outcome
 from repdesk.functions.timeutil import local_wall_clock, ts_literal
 from repdesk.plans.common import (DELIVERY_PRODUCT, SALE_TYPES, WALK_IN_ACCOUNT, customer_purchases, document_totals,
                                   dim, latest_activities, sales_lines)
+from repdesk.plans.baskets import PRODUCT_BROADCAST_ROWS, bought_together
 from repdesk.plans.customers import AS_OF, rfm_base
 from repdesk.plans.leads import account_emails, lead_ingest
 from repdesk.operators.asof import next_event_within
+from repdesk.operators.dedupe import cluster_rows
+from repdesk.operators.joins import bounded_broadcast
 from repdesk.session import checkpoint_dir, materialize
 from repdesk.sources.tables import Tables
 
@@ -407,12 +410,12 @@ def product_relations(sales: DataFrame) -> DataFrame:
     """
     documents = sales.select("account_id", "invoice_id").distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("d"))
     total = documents.agg(F.sum("d").alias("n"), F.sum(F.col("d") * (F.col("d") - 1) / 2).alias("returns")).first()
-    sold = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    other = sales.select("invoice_id", F.col("product_id").alias("other_id"))
-    together = (sales.select("invoice_id", "product_id").join(other, "invoice_id").filter("product_id <> other_id")
-                .groupBy("product_id", "other_id").agg(F.count(F.lit(1)).cast("double").alias("seen"))
-                .join(sold, "product_id").join(sold.select(F.col("product_id").alias("other_id"), F.col("n").alias("m")), "other_id")
-                .select("product_id", "other_id", "seen", (F.col("n") * F.col("m") / F.lit(float(total.n or 1))).alias("expected")))
+    sold = bounded_broadcast(sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), PRODUCT_BROADCAST_ROWS)
+    pairs = bought_together(sales, sales.count()).groupBy("product_id", "other_id").agg(F.count(F.lit(1)).cast("double").alias("seen"))
+    together = (pairs.join(sold, "product_id").join(sold.select(F.col("product_id").alias("other_id"), F.col("n").alias("m")), "other_id")
+                .select(F.explode(F.array(F.struct("product_id", "other_id"), F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")))).alias("pair"),
+                        "seen", (F.col("n") * F.col("m") / F.lit(float(total.n or 1))).alias("expected"))
+                .select("pair.*", "seen", "expected"))
     again = (sales.groupBy("account_id", "product_id").agg(F.count(F.lit(1)).alias("c")).groupBy("product_id")
              .agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("seen"), F.sum("c").alias("n"))
              .select("product_id", F.col("product_id").alias("other_id"), "seen",
@@ -447,12 +450,18 @@ def product_recommendations(invoices, lines, products, accounts, as_of: dt.datet
               .select("account_id").distinct())
     most_sold = sold.orderBy(F.desc("sold"), "product_id").limit(k).agg(F.collect_list("product_id").alias("products"))
     offered = [r.products for r in most_sold.collect()][0]
-    usual = active.select("account_id", F.explode(F.array(*map(F.lit, offered)).cast("array<bigint>")).alias("product_id"), F.lit(0.0).alias("gain"))
-    related = (sales.select("account_id", "product_id").distinct().join(active, "account_id", "left_semi")
-               .join(product_relations(sales), "product_id").select("account_id", F.col("other_id").alias("product_id"), "gain"))
+    usual = active.select("account_id", F.lit(None).cast("bigint").alias("product_id"), F.lit(0.0).alias("gain"))
+    relations = bounded_broadcast(materialize(product_relations(sales), "related-products"), PRODUCT_BROADCAST_ROWS)
+    related = materialize(cluster_rows(sales.select("account_id", "product_id"), ["account_id"], sales.count()).distinct()
+                          .join(active, "account_id", "left_semi").join(relations, "product_id")
+                          .select("account_id", F.col("other_id").alias("product_id"), "gain"), "related-offers")
+    # no product stands for all the most sold ones, which are filled in only after the shuffle
+    most_sold = F.array(*map(F.lit, offered)).cast("array<bigint>")
+    offers = (cluster_rows(usual.unionByName(related), ["account_id"], active.count() * len(offered) + related.count())
+              .select("account_id", F.explode(F.when(F.col("product_id").isNull(), most_sold).otherwise(F.array("product_id"))).alias("product_id"), "gain"))
     best = Window.partitionBy("account_id").orderBy(F.desc("score"), "product_id")
-    return (usual.unionByName(related).groupBy("account_id", "product_id").agg(F.max("gain").alias("gain"))
-            .join(sold, "product_id").withColumn("score", F.col("sold") + F.col("gain"))
+    return (offers.groupBy("account_id", "product_id").agg(F.max("gain").alias("gain"))
+            .join(bounded_broadcast(sold, PRODUCT_BROADCAST_ROWS), "product_id").withColumn("score", F.col("sold") + F.col("gain"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("account_id", "rank", "product_id", "score"))
 
